@@ -18,6 +18,7 @@ from gridledger.operators.dedup import keep_last
 from gridledger.operators.validate import present_fields, raw_rejects as _raw_rejects
 from gridledger.operators.views import facility_view as _facility_view
 from gridledger.operators.views import generator_view as _generator_view
+from gridledger.plans import sqlparts as S
 from gridledger.schemas import RAW_FIELDS, RAW_KEY
 from gridledger.sources.tables import read_table
 
@@ -189,3 +190,65 @@ def latest_period(spark: SparkSession, folder: str) -> DataFrame:
         F.col("top.day").alias("latest_period"),
         F.col("top.rows").cast("bigint").alias("rows"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each query returns.
+
+DEDUP_RAW_SQL = S.with_model(f"SELECT {S.FIELD_LIST}, load_id, seq FROM dedup")
+RAW_REJECTS_SQL = (
+    f"SELECT load_id, seq, {S.missing_list()} AS missing, {S.FIELD_LIST} FROM outage_raw "
+    f"WHERE NOT ({S.all_present()})"
+)
+NORMALIZE_RAW_SQL = S.with_model(
+    "SELECT period_date, facility_id, facility_name, generator_code, generator_id, "
+    "capacity_mw, outage_mw, percent_outage, load_id, seq FROM base"
+)
+NULL_PROFILE_SQL = S.with_model(
+    "SELECT column_name, nulls, nulls > 0 AS blocking FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST(count_if({c} IS NULL) AS BIGINT) AS nulls FROM base"
+        for c in (
+            "period_date", "facility_id", "facility_name", "generator_code",
+            "generator_id", "capacity_mw", "outage_mw", "percent_outage",
+        )
+    )
+    + ")"
+)
+BUILD_FACILITIES_SQL = S.with_model("SELECT facility_id, facility_name FROM facilities")
+BUILD_GENERATORS_SQL = S.with_model("SELECT generator_id, facility_id, generator_code FROM generators")
+BUILD_OUTAGES_SQL = S.with_model(
+    "SELECT period_date, generator_id, capacity_mw, outage_mw, percent_outage FROM outages"
+)
+MODEL_SUMMARY_SQL = S.with_model(
+    "SELECT (SELECT count(*) FROM dedup) AS raw_rows, (SELECT count(*) FROM facilities) AS facilities_rows, "
+    "(SELECT count(*) FROM generators) AS generators_rows, (SELECT count(*) FROM outages) AS outages_rows"
+)
+MODEL_CHECKS_SQL = S.with_model(
+    "SELECT check_name, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM ("
+    "SELECT 'required_columns' AS check_name, 0 AS violations UNION ALL "
+    "SELECT 'null_values', (SELECT count_if(period_date IS NULL) + count_if(facility_id IS NULL) "
+    "+ count_if(facility_name IS NULL) + count_if(generator_code IS NULL) + count_if(generator_id IS NULL) "
+    "+ count_if(capacity_mw IS NULL) + count_if(outage_mw IS NULL) + count_if(percent_outage IS NULL) FROM base) "
+    "UNION ALL SELECT 'facility_names', (SELECT count(*) FROM (SELECT facility_id FROM base GROUP BY facility_id "
+    "HAVING count(DISTINCT facility_name) > 1)) "
+    "UNION ALL SELECT 'generator_keys', (SELECT count(*) FROM (SELECT generator_id FROM base GROUP BY generator_id "
+    "HAVING count(DISTINCT facility_id) > 1 OR count(DISTINCT generator_code) > 1)))"
+)
+RAW_KEY_MERGES_AFTER_TRIM_SQL = S.with_model(
+    "SELECT period_date, generator_id, raw_rows, winner_load_id, winner_seq FROM ("
+    "SELECT period_date, generator_id, count(*) OVER (PARTITION BY period_date, generator_id) AS raw_rows, "
+    "load_id AS winner_load_id, seq AS winner_seq, row_number() OVER (PARTITION BY period_date, generator_id "
+    "ORDER BY _period ASC, _facility DESC, _generator DESC) AS rn FROM base) WHERE rn = 1 AND raw_rows > 1"
+)
+REVISION_HISTORY_SQL = S.with_model(
+    "SELECT period, facility, generator, count(*) AS arrivals, count(DISTINCT load_id) AS loads, "
+    "count(DISTINCT (facilityName, capacity, outage, percentOutage)) AS versions, min(load_id) AS first_load_id, "
+    "max(load_id) AS last_load_id, count(DISTINCT (facilityName, capacity, outage, percentOutage)) > 1 AS revised, "
+    "arg_max(outage, (load_id, seq)) AS final_outage "
+    "FROM (SELECT DISTINCT * FROM valid_raw) GROUP BY period, facility, generator HAVING count(*) > 1"
+)
+LATEST_PERIOD_SQL = S.with_model(
+    f"SELECT feed, max(d) AS latest_period, CAST(count_if(d = mx) AS BIGINT) AS rows FROM ("
+    f"SELECT r.feed, {S.day('x.period')} AS d, max({S.day('x.period')}) OVER (PARTITION BY r.feed) AS mx "
+    f"FROM dedup x JOIN load_runs r ON r.run_id = x.load_id) WHERE d IS NOT NULL GROUP BY feed"
+)
