@@ -14,6 +14,7 @@ from gridledger.operators.model import facility_conflicts as _facility_conflicts
 from gridledger.operators.model import generator_conflicts as _generator_conflicts
 from gridledger.operators.model import trimmed_identity
 from gridledger.operators.validate import present_fields, unparseable_fields
+from gridledger.plans import sqlparts as S
 from gridledger.plans.model import dedup_raw, landing, latest_period
 from gridledger.schemas import RAW_FIELDS, RAW_KEY
 from gridledger.sources import pages as P
@@ -395,3 +396,162 @@ def resolve_cutoff(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("full")
     )
     return out.select("feed", "saved", "latest", cutoff.alias("cutoff"), mode.alias("mode"))
+
+
+# Reference SQL (DuckDB) for the feed queries with their default parameters.
+_ERROR_TEXT = (
+    "CASE WHEN class = 'ok' THEN NULL WHEN class = 'network' THEN 'network failure' ELSE "
+    + S.redact(
+        "coalesce(CASE WHEN json_type(jb) = 'OBJECT' THEN coalesce("
+        "json_extract_string(jb, '$.error'), json_extract_string(jb, '$.message')) END, "
+        f"CASE WHEN length(trim(body, '{S.WS_BLANK}')) > 0 THEN trim(body, '{S.WS_BLANK}') END, 'no details')"
+    )
+    + " END"
+)
+PAGE_AUDIT_SQL = S.with_pages(
+    f"SELECT fetch_id, run_id, page_offset, attempt, http_status, class, {_ERROR_TEXT} AS error_text FROM fetches"
+)
+PAGE_OUTCOMES_SQL = S.with_pages("SELECT * FROM outcomes")
+PAGE_RECORDS_SQL = S.with_pages(f"SELECT run_id, page_offset, position, {S.FIELD_LIST} FROM records")
+RECORD_MISSING_FIELDS_SQL = S.with_pages("SELECT run_id, page_offset, position, missing, valid FROM checked")
+REJECTED_RECORDS_SQL = S.with_pages(
+    f"SELECT run_id, page_offset, position, missing, {S.FIELD_LIST} FROM checked WHERE NOT valid"
+)
+_BAD = (
+    f"list_filter([CASE WHEN {S.day('period')} IS NULL THEN 'period' END, "
+    + ", ".join(f"CASE WHEN {S.measure(c)} IS NULL THEN '{c}' END" for c in ("capacity", "outage", "percentOutage"))
+    + "], lambda x: x IS NOT NULL)"
+)
+UNPARSEABLE_RECORDS_SQL = S.with_pages(
+    f"SELECT * FROM (SELECT run_id, page_offset, position, {_BAD} AS bad, period, capacity, outage, percentOutage "
+    "FROM checked WHERE valid) WHERE len(bad) > 0"
+)
+FETCH_FAILURE_STATS_SQL = S.with_pages(
+    "SELECT f.run_id, f.class, count(*) AS attempts, count(DISTINCT f.page_offset) AS pages, "
+    "count(DISTINCT CASE WHEN o.good THEN f.page_offset END) AS recovered "
+    "FROM fetches f LEFT JOIN outcomes o USING (run_id, page_offset) GROUP BY f.run_id, f.class"
+)
+FEED_REPEATS_SQL = S.with_pages(
+    "SELECT run_id, period, facility, generator, count(*) AS copies, "
+    f"count(DISTINCT ({S.FIELD_LIST})) = 1 AS identical, "
+    "min(page_offset * 1000000 + position) AS first_position, max(page_offset * 1000000 + position) AS last_position "
+    "FROM checked WHERE valid GROUP BY run_id, period, facility, generator HAVING count(*) > 1"
+)
+RECORD_EXTRA_FIELDS_SQL = S.with_pages(
+    "SELECT run_id, page_offset, position, key, json_extract_string(rec, '$.\"' || key || '\"') AS value FROM ("
+    "SELECT run_id, page_offset, position, rec, unnest(json_keys(rec)) AS key FROM records "
+    "WHERE json_type(rec) = 'OBJECT') "
+    f"WHERE key NOT IN ({', '.join(repr(c) for c in S.FIELDS)})"
+)
+_IDENTITY = (
+    f"identity AS (SELECT {S.strip('facility')} AS facility_id, {S.strip('facilityName')} AS facility_name, "
+    f"{S.strip('generator')} AS generator_code, {S.strip('facility')} || '_' || {S.strip('generator')} AS generator_id "
+    f"FROM (SELECT {S.FIELD_LIST} FROM outage_raw WHERE {S.all_present()} "
+    f"UNION ALL SELECT {S.FIELD_LIST} FROM checked WHERE valid))"
+)
+FACILITY_CONFLICTS_SQL = S.with_pages(
+    "SELECT facility_id, list_sort(list(DISTINCT facility_name)) AS names, count(DISTINCT facility_name) AS name_count "
+    "FROM identity GROUP BY facility_id HAVING count(DISTINCT facility_name) > 1",
+    _IDENTITY,
+)
+GENERATOR_CONFLICTS_SQL = S.with_pages(
+    "SELECT generator_id, list_sort(list(DISTINCT {'facility_id': facility_id, 'generator_code': generator_code})) "
+    "AS pairs FROM identity GROUP BY generator_id "
+    "HAVING count(DISTINCT facility_id) > 1 OR count(DISTINCT generator_code) > 1",
+    _IDENTITY,
+)
+BACKFILL_PROGRESS_SQL = S.with_pages(
+    "SELECT r.run_id, st.stop_offset, coalesce(st.auth, false) AS auth_failure, "
+    "st.stop_offset IS NULL AND NOT coalesce(st.auth, false) AS completed, "
+    "CAST(CASE WHEN coalesce(st.auth, false) THEN 0 ELSE coalesce(k.pages, 0) END AS BIGINT) AS pages_processed, "
+    "CAST(CASE WHEN coalesce(st.auth, false) THEN 0 ELSE coalesce(k.valid_rows, 0) END AS BIGINT) AS valid_rows, "
+    "CAST(CASE WHEN coalesce(st.auth, false) THEN 0 ELSE coalesce(k.invalid_rows, 0) END AS BIGINT) AS invalid_rows, "
+    "CAST(CASE WHEN coalesce(st.auth, false) THEN 0 ELSE coalesce(kr.kept, 0) END AS BIGINT) AS kept_rows "
+    "FROM (SELECT run_id FROM load_runs WHERE requested_mode = 'full') r "
+    "LEFT JOIN (SELECT run_id, min(CASE WHEN NOT good THEN page_offset END) AS stop_offset, "
+    "  bool_or(final_status IN (401, 403)) AS auth FROM summary GROUP BY run_id) st USING (run_id) "
+    "LEFT JOIN (SELECT s.run_id, count(*) AS pages, sum(n_valid) AS valid_rows, sum(n_invalid) AS invalid_rows "
+    "  FROM summary s JOIN (SELECT run_id, min(CASE WHEN NOT good THEN page_offset END) AS stop FROM summary "
+    "  GROUP BY run_id) x USING (run_id) WHERE s.good AND (x.stop IS NULL OR s.page_offset < x.stop) "
+    "  GROUP BY s.run_id) k USING (run_id) "
+    "LEFT JOIN (SELECT c.run_id, count(DISTINCT (c.period, c.facility, c.generator)) AS kept FROM checked c "
+    "  JOIN summary s USING (run_id, page_offset) JOIN (SELECT run_id, min(CASE WHEN NOT good THEN page_offset END) "
+    "  AS stop FROM summary GROUP BY run_id) x USING (run_id) "
+    "  WHERE c.valid AND s.good AND (x.stop IS NULL OR c.page_offset < x.stop) GROUP BY c.run_id) kr USING (run_id)"
+)
+FULL_RELOAD_SQL = S.with_pages("SELECT * FROM reload_rows", S.RELOAD_CTES)
+FEED_COVERAGE_CHECK_SQL = S.with_pages(
+    "SELECT f.feed, rep.reported, CAST(coalesce(rc.received, 0) AS BIGINT) AS received, "
+    "CAST(coalesce(dk.n, 0) AS BIGINT) AS distinct_keys, CAST(coalesce(mp.n, 0) AS BIGINT) AS missing_pages, "
+    "coalesce(rc.received, 0) - rep.reported AS difference "
+    "FROM full_run f "
+    "LEFT JOIN (SELECT f.feed, arg_min(s.total_reported, s.page_offset) AS reported FROM full_run f "
+    "  JOIN summary s ON s.run_id = f.full_run_id WHERE s.good GROUP BY f.feed) rep USING (feed) "
+    "LEFT JOIN (SELECT p.feed, sum(s.n_records) AS received FROM reload_pages p JOIN summary s "
+    "  USING (run_id, page_offset) GROUP BY p.feed) rc USING (feed) "
+    "LEFT JOIN (SELECT feed, count(*) AS n FROM reload_rows GROUP BY feed) dk USING (feed) "
+    "LEFT JOIN (SELECT e.feed, count(*) AS n FROM (SELECT f.feed, unnest(range(0, rep.reported, r.page_length)) "
+    "  AS page_offset FROM full_run f JOIN runs r ON r.run_id = f.full_run_id JOIN (SELECT f.feed, "
+    "  arg_min(s.total_reported, s.page_offset) AS reported FROM full_run f JOIN summary s "
+    "  ON s.run_id = f.full_run_id WHERE s.good GROUP BY f.feed) rep ON rep.feed = f.feed "
+    "  WHERE rep.reported > 0) e "
+    "  WHERE NOT EXISTS (SELECT 1 FROM summary s JOIN runs r ON r.run_id = s.run_id "
+    "    LEFT JOIN full_run f2 ON f2.feed = r.feed LEFT JOIN resume_run rr ON rr.feed = r.feed "
+    "    WHERE s.good AND r.feed = e.feed AND s.page_offset = e.page_offset "
+    "    AND (s.run_id = f2.full_run_id OR s.run_id = rr.resume_run_id)) GROUP BY e.feed) mp USING (feed)",
+    S.RELOAD_CTES,
+)
+_CUTOFF_CTES = (
+    f"cutoff AS (SELECT max(period_date) - INTERVAL {DEFAULT_CUTOFF_DAYS} DAY AS c FROM checked WHERE valid),\n"
+    "stops AS (SELECT run_id, min(CASE WHEN newest < (SELECT CAST(c AS DATE) FROM cutoff) THEN page_offset END) "
+    "AS stop_offset FROM summary WHERE good GROUP BY run_id),\n"
+    "before_stop AS (SELECT c.* FROM checked c JOIN summary s USING (run_id, page_offset) "
+    "LEFT JOIN stops st USING (run_id) WHERE c.valid AND s.good "
+    "AND (st.stop_offset IS NULL OR c.page_offset < st.stop_offset))"
+)
+PAGES_UNTIL_CUTOFF_SQL = S.with_pages(
+    "SELECT r.run_id, st.stop_offset, CAST(coalesce(sc.n, 0) AS BIGINT) AS pages_scanned "
+    "FROM (SELECT DISTINCT run_id FROM summary) r LEFT JOIN stops st USING (run_id) "
+    "LEFT JOIN (SELECT s.run_id, count(*) AS n FROM summary s LEFT JOIN stops st USING (run_id) "
+    "  WHERE s.good AND (st.stop_offset IS NULL OR s.page_offset <= st.stop_offset) GROUP BY s.run_id) sc "
+    "USING (run_id)",
+    _CUTOFF_CTES,
+)
+OVERLAP_ROWS_SQL = S.with_pages(
+    f"SELECT run_id, page_offset, position, {S.FIELD_LIST}, period_date FROM before_stop "
+    "WHERE period_date >= (SELECT CAST(c AS DATE) FROM cutoff)",
+    _CUTOFF_CTES,
+)
+IGNORED_REVISIONS_SQL = S.with_pages(
+    "SELECT run_id, page_offset, position, period, facility, generator, outage, period_date FROM before_stop "
+    "WHERE period_date < (SELECT CAST(c AS DATE) FROM cutoff)",
+    _CUTOFF_CTES,
+)
+UPSERT_RAW_SQL = S.with_pages(
+    f"SELECT {S.FIELD_LIST}, source FROM (SELECT *, row_number() OVER (PARTITION BY period, facility, generator "
+    "ORDER BY src DESC, a DESC, b DESC, c DESC) AS rn FROM ("
+    f"SELECT {S.FIELD_LIST}, 'stored' AS source, 0 AS src, load_id AS a, seq AS b, 0 AS c FROM dedup "
+    f"UNION ALL SELECT {S.FIELD_LIST}, 'new', 1, ch.run_id, ch.page_offset, ch.position FROM checked ch "
+    "JOIN load_runs lr ON lr.run_id = ch.run_id WHERE ch.valid AND lr.requested_mode = 'auto')) WHERE rn = 1",
+    S.MODEL_CTES.strip(),
+)
+CURRENT_LOAD_STATE_SQL = (
+    "SELECT feed, run_id, coalesce(full_extract_completed, false) AS full_extract_completed, next_offset, "
+    "last_successful_period, saved_at AS last_run_at, "
+    f"{S.iso_day('last_successful_period')} AS watermark FROM ("
+    "SELECT r.feed, s.*, row_number() OVER (PARTITION BY r.feed ORDER BY s.saved_at DESC, s.run_id DESC) AS rn "
+    "FROM load_state s JOIN load_runs r USING (run_id)) WHERE rn = 1"
+)
+RESOLVE_CUTOFF_SQL = S.with_model(
+    f", state AS ({CURRENT_LOAD_STATE_SQL}), "
+    "latest AS (SELECT feed, max(d) AS latest_period FROM (SELECT r.feed, "
+    f"{S.day('x.period')} AS d FROM dedup x JOIN load_runs r ON r.run_id = x.load_id) WHERE d IS NOT NULL "
+    "GROUP BY feed), "
+    "feeds AS (SELECT DISTINCT r.feed FROM outage_raw o JOIN load_runs r ON r.run_id = o.load_id "
+    "UNION SELECT feed FROM state), "
+    "valid_feeds AS (SELECT DISTINCT r.feed FROM valid_raw o JOIN load_runs r ON r.run_id = o.load_id) "
+    "SELECT f.feed, s.watermark AS saved, l.latest_period AS latest, coalesce(s.watermark, l.latest_period) AS cutoff, "
+    "CASE WHEN coalesce(s.watermark, l.latest_period) IS NOT NULL AND v.feed IS NOT NULL THEN 'incremental' "
+    "ELSE 'full' END AS mode FROM feeds f LEFT JOIN state s USING (feed) LEFT JOIN latest l USING (feed) "
+    "LEFT JOIN valid_feeds v USING (feed)"
+)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.functions.redact import redact_keys
+from gridledger.plans import sqlparts as S
 from gridledger.sources.tables import read_table
 
 
@@ -18,3 +19,7 @@ def redact_app_log(spark: SparkSession, folder: str) -> DataFrame:
     return redact_log(read_table(spark, folder, "app_log")).select(
         "log_id", "logged_at", "level", "logger", "message"
     )
+
+
+# Reference SQL (DuckDB): the three key forms masked in order, every occurrence.
+REDACT_APP_LOG_SQL = f"SELECT log_id, logged_at, level, logger, {S.redact('message')} AS message FROM app_log"

@@ -53,6 +53,16 @@ def measure(c: str) -> str:
     return f"(CASE WHEN regexp_full_match({c}, '{pattern}') THEN TRY_CAST({c} AS DOUBLE) END)"
 
 
+def redact(c: str) -> str:
+    """The three API key forms masked in order, every occurrence."""
+    url = r"'(?i)(api_key=)[^&\s]*'"
+    single = r"'(?i)(''api_key'':\s*'')[^'']*('')'"
+    double = r"""'(?i)("api_key":\s*")[^"]*(")'"""
+    out = f"regexp_replace({c}, {url}, '\\1***REDACTED***', 'g')"
+    out = f"regexp_replace({out}, {single}, '\\1***REDACTED***\\2', 'g')"
+    return f"regexp_replace({out}, {double}, '\\1***REDACTED***\\2', 'g')"
+
+
 def percent(outage: str, capacity: str) -> str:
     return f"(CASE WHEN {capacity} = 0 THEN 0.0 ELSE {outage} / {capacity} * 100 END)"
 
@@ -114,6 +124,7 @@ def with_model(select: str) -> str:
 # Landed pages: every attempt classified, final attempts, records of good pages.
 INT_TYPES = "('UBIGINT', 'BIGINT', 'INTEGER', 'UINTEGER', 'SMALLINT', 'TINYINT', 'HUGEINT')"
 PAGES_CTES = f"""
+parsed AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS jb FROM feed_pages),
 fetches AS (
   SELECT *,
     CASE
@@ -121,24 +132,24 @@ fetches AS (
       WHEN http_status IN (401, 403) THEN 'auth'
       WHEN http_status BETWEEN 500 AND 599 THEN 'server'
       WHEN http_status >= 400 THEN 'http_error'
-      WHEN body IS NULL OR NOT json_valid(body) THEN 'invalid_json'
-      WHEN json_type(body) <> 'OBJECT' THEN 'not_object'
-      WHEN json_type(body, '$.response') IS NULL THEN 'no_response'
-      WHEN json_type(body, '$.response.data') IS NOT NULL AND json_type(body, '$.response.data') <> 'ARRAY'
+      WHEN jb IS NULL THEN 'invalid_json'
+      WHEN json_type(jb) <> 'OBJECT' THEN 'not_object'
+      WHEN json_type(jb, '$.response') IS NULL THEN 'no_response'
+      WHEN json_type(jb, '$.response.data') IS NOT NULL AND json_type(jb, '$.response.data') <> 'ARRAY'
         THEN 'data_not_list'
-      WHEN json_type(body, '$.response.total') IS NOT NULL
-        AND NOT (json_type(body, '$.response.total') IN {INT_TYPES}
-                 OR (json_type(body, '$.response.total') = 'VARCHAR'
-                     AND regexp_full_match(json_extract_string(body, '$.response.total'), '[0-9]+')))
+      WHEN json_type(jb, '$.response.total') IS NOT NULL
+        AND NOT (json_type(jb, '$.response.total') IN {INT_TYPES}
+                 OR (json_type(jb, '$.response.total') = 'VARCHAR'
+                     AND regexp_full_match(json_extract_string(jb, '$.response.total'), '[0-9]+')))
         THEN 'total_not_integer'
       ELSE 'ok' END AS class
-  FROM feed_pages),
+  FROM parsed),
 finals AS (
   SELECT f.*, a.attempts,
-    CASE WHEN json_valid(f.body) AND (json_type(f.body, '$.response.total') IN {INT_TYPES}
-              OR (json_type(f.body, '$.response.total') = 'VARCHAR'
-                  AND regexp_full_match(json_extract_string(f.body, '$.response.total'), '[0-9]+')))
-         THEN CAST(json_extract_string(f.body, '$.response.total') AS BIGINT) END AS total_reported
+    CASE WHEN (json_type(f.jb, '$.response.total') IN {INT_TYPES}
+              OR (json_type(f.jb, '$.response.total') = 'VARCHAR'
+                  AND regexp_full_match(json_extract_string(f.jb, '$.response.total'), '[0-9]+')))
+         THEN CAST(json_extract_string(f.jb, '$.response.total') AS BIGINT) END AS total_reported
   FROM fetches f JOIN (
     SELECT run_id, page_offset, max(attempt) AS attempt, count(*) AS attempts
     FROM feed_pages GROUP BY run_id, page_offset) a
@@ -146,15 +157,15 @@ finals AS (
 outcomes AS (
   SELECT run_id, page_offset, CAST(attempts AS BIGINT) AS attempts, http_status AS final_status,
          class AS final_class, class = 'ok' AS good, attempts > 1 AS retried,
-         CASE WHEN class = 'ok' THEN CAST(coalesce(json_array_length(body, '$.response.data'), 0) AS BIGINT) END
+         CASE WHEN class = 'ok' THEN CAST(coalesce(json_array_length(jb, '$.response.data'), 0) AS BIGINT) END
            AS records,
          total_reported
   FROM finals),
 elements AS (
-  SELECT run_id, page_offset, CAST(generate_subscripts(json_extract(body, '$.response.data[*]'), 1) - 1 AS INTEGER)
+  SELECT run_id, page_offset, CAST(generate_subscripts(json_extract(jb, '$.response.data[*]'), 1) - 1 AS INTEGER)
            AS position,
-         unnest(json_extract(body, '$.response.data[*]')) AS rec
-  FROM finals WHERE class = 'ok' AND json_type(body, '$.response.data') = 'ARRAY'),
+         unnest(json_extract(jb, '$.response.data[*]')) AS rec
+  FROM finals WHERE class = 'ok' AND json_type(jb, '$.response.data') = 'ARRAY'),
 records AS (
   SELECT run_id, page_offset, position,
     {", ".join(f"CASE WHEN json_type(rec) = 'OBJECT' THEN json_extract_string(rec, '$.{c}') END AS {c}" for c in FIELDS)},
