@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC timestamps and adaptive execution, which
@@ -23,17 +26,31 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs cut long lineages by writing to this folder, which every executor
-    can reach; it is read from the session, never invented.
+    Jobs cut long lineages and keep streaming state in this folder, which
+    every executor can reach; it is read from the session. Only a local-mode
+    session (one machine, so its temporary folder is shared by all tasks)
+    gets a fresh folder when none is configured; a cluster session without
+    the setting is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that cut lineage need a shared folder")
+        if not _is_local(spark):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that cut lineage need a shared folder")
+        configured = tempfile.mkdtemp(prefix="gridledger-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
+
+
+def work_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of a job, inside the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/gridledger/{job}/{uuid.uuid4().hex}"
