@@ -99,6 +99,21 @@ def error_text(doc: Column, cls: Column) -> Column:
     )
 
 
+def spread_pages(feed_pages: DataFrame) -> DataFrame:
+    """Hash-partition fetches by page when the scan is narrower than the cluster.
+
+    Page bodies are large and parsing them is the expensive step; a few big
+    files scan as a few splits, which would leave most cores idle. Wide scans
+    are left alone (no extra shuffle). Attempts of one page land together,
+    which the final-attempt choice then reuses.
+    """
+    spark = feed_pages.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if feed_pages.rdd.getNumPartitions() >= cores:
+        return feed_pages
+    return feed_pages.repartition(cores, *PAGE_KEY)
+
+
 def classified_fetches(feed_pages: DataFrame) -> DataFrame:
     """Every fetch attempt with its parsed body ``doc``, response ``class`` and ``total_reported``."""
     doc = _doc()
@@ -110,7 +125,7 @@ def classified_fetches(feed_pages: DataFrame) -> DataFrame:
 
 def page_audit(feed_pages: DataFrame) -> DataFrame:
     """One row per fetch attempt: its response class and error text."""
-    c = classified_fetches(feed_pages)
+    c = classified_fetches(spread_pages(feed_pages))
     return c.select(
         "fetch_id",
         "run_id",
@@ -130,10 +145,11 @@ def final_attempts(feed_pages: DataFrame) -> DataFrame:
     attempt; the join side has one row per page and is broadcast when its
     measured size allows.
     """
-    finals = feed_pages.groupBy(*PAGE_KEY).agg(
+    pages = spread_pages(feed_pages)
+    finals = pages.groupBy(*PAGE_KEY).agg(
         F.max("attempt").alias("attempt"), F.count("*").alias("attempts")
     )
-    return feed_pages.join(finals, [*PAGE_KEY, "attempt"], "inner")
+    return pages.join(finals, [*PAGE_KEY, "attempt"], "inner")
 
 
 def page_outcomes(feed_pages: DataFrame) -> DataFrame:
@@ -174,14 +190,19 @@ def explode_records(docs: DataFrame) -> DataFrame:
     )
 
 
+RECORD_STRUCT = "struct<" + ",".join(f"{name}:string" for name in RAW_FIELDS) + ">"
+
+
 def record_fields(rec: Column) -> list[Column]:
     """The seven required fields of a record element as text, exactly as sent.
 
     Strings are kept untrimmed; numbers become their shortest decimal text
     (1.50 gives '1.5'); booleans 'true'/'false'; an absent key or JSON null
-    gives null, as does an element that is not an object.
+    gives null, as does an element that is not an object. The element is
+    converted to a struct of the seven fields in one step.
     """
-    return [F.try_variant_get(rec, f"$.{name}", "string").alias(name) for name in RAW_FIELDS]
+    as_struct = F.try_variant_get(rec, "$", RECORD_STRUCT)
+    return [as_struct[name].alias(name) for name in RAW_FIELDS]
 
 
 def page_records(feed_pages: DataFrame) -> DataFrame:
