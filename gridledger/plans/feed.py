@@ -16,6 +16,7 @@ from gridledger.operators.model import trimmed_identity
 from gridledger.operators.validate import present_fields, unparseable_fields
 from gridledger.plans import sqlparts as S
 from gridledger.plans.model import dedup_raw, landing, latest_period
+from gridledger.session import checkpoint_dir
 from gridledger.schemas import RAW_FIELDS, RAW_KEY
 from gridledger.sources import pages as P
 from gridledger.sources.tables import read_table
@@ -26,10 +27,17 @@ DEFAULT_CUTOFF_DAYS = 7
 
 @dataclass(frozen=True)
 class Feed:
-    """Landed pages of a deployment and the frames derived from them, all lazy."""
+    """Landed pages of a deployment and the frames derived from them.
+
+    Lazy by default. :meth:`parsed_once` parses the bodies a single time and
+    keeps the checked records and the page summary in the shared checkpoint
+    folder, for jobs that use them in several branches of one plan.
+    """
 
     pages: DataFrame
     runs: DataFrame
+    checked_frame: DataFrame | None = None
+    summary_frame: DataFrame | None = None
 
     @property
     def outcomes(self) -> DataFrame:
@@ -41,12 +49,22 @@ class Feed:
 
     @property
     def checked(self) -> DataFrame:
+        if self.checked_frame is not None:
+            return self.checked_frame
         return L.checked_records(self.records)
 
     @property
     def summary(self) -> DataFrame:
+        if self.summary_frame is not None:
+            return self.summary_frame
         return L.page_summary(self.outcomes, self.checked)
 
+    def parsed_once(self) -> "Feed":
+        checkpoint_dir(self.pages.sparkSession)
+        checked = self.checked.checkpoint()
+        summary = L.page_summary(self.outcomes, checked).checkpoint()
+        return Feed(pages=self.pages, runs=self.runs, checked_frame=checked, summary_frame=summary)
+
     @property
     def roles(self) -> DataFrame:
         return L.run_roles(self.runs)
@@ -159,7 +177,7 @@ def _reload_rows(feed: Feed) -> DataFrame:
 
 def full_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed's forced full reload (full run plus its resume) as a deduplicated raw table."""
-    return _reload_rows(feed_of(spark, folder))
+    return _reload_rows(feed_of(spark, folder).parsed_once())
 
 
 def incremental_result(feed: Feed) -> tuple[DataFrame, DataFrame]:
@@ -178,13 +196,13 @@ def incremental_result(feed: Feed) -> tuple[DataFrame, DataFrame]:
 
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows after the full reload and every later incremental run of each feed."""
-    merged, _ = incremental_result(feed_of(spark, folder))
+    merged, _ = incremental_result(feed_of(spark, folder).parsed_once())
     return merged
 
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per run counters of a load: rows reported, valid, invalid; pages processed and failed."""
-    feed = feed_of(spark, folder)
+    feed = feed_of(spark, folder).parsed_once()
     summary = feed.summary
     roles = feed.roles
     _, plan = incremental_result(feed)
@@ -249,7 +267,7 @@ def load_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
     """Rows a feed reported against rows its full reload actually received."""
-    feed = feed_of(spark, folder)
+    feed = feed_of(spark, folder).parsed_once()
     summary = feed.summary
     roles = feed.roles
     used = L.full_load_pages(summary, roles)
