@@ -416,7 +416,7 @@ def resolve_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("feed", "saved", "latest", cutoff.alias("cutoff"), mode.alias("mode"))
 
 
-# Reference SQL (DuckDB) for the feed queries with their default parameters.
+# Check SQL (DuckDB) for the feed queries with their default parameters.
 _ERROR_TEXT = (
     "CASE WHEN class = 'ok' THEN NULL WHEN class = 'network' THEN 'network failure' ELSE "
     + S.redact(

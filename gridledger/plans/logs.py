@@ -21,5 +21,5 @@ def redact_app_log(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): the three key forms masked in order, every occurrence.
+# Check SQL (DuckDB): the three key forms masked in order, every occurrence.
 REDACT_APP_LOG_SQL = f"SELECT log_id, logged_at, level, logger, {S.redact('message')} AS message FROM app_log"

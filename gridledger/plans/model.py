@@ -192,7 +192,7 @@ def latest_period(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what each query returns.
+# Check SQL (DuckDB, tables as views under their names) stating what each query returns.
 
 DEDUP_RAW_SQL = S.with_model(f"SELECT {S.FIELD_LIST}, load_id, seq FROM dedup")
 RAW_REJECTS_SQL = (

@@ -1,6 +1,6 @@
 """DuckDB SQL fragments that state the library's rules independently of Spark.
 
-The reference SQL of each query (a constant beside the query's code) is
+The check SQL of each query (a constant beside the query's code) is
 composed from these pieces. Tests run it in DuckDB over the same tables and
 compare the results with the Spark plans.
 """

@@ -1,4 +1,4 @@
-"""Feed-page, load and log queries against their reference SQL."""
+"""Feed-page, load and log queries against their check SQL."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ CASES["redact_app_log"] = (PL.redact_app_log, PL.REDACT_APP_LOG_SQL)
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_check_sql(spark, folder, name):
     path = os.path.join(data_root(), folder)
     query, sql = CASES[name]
     assert_same(query(spark, path), duck(path), sql)

@@ -14,7 +14,7 @@ from gridledger.plans.model import model_of
 from gridledger.plans.views import query_model
 from gridledger.schemas import RAW_SCHEMA
 
-# Made-up feed rows; the first carries the values of a published example record.
+# Made-up feed rows for the test.
 ROWS = [
     ("2026-03-27", "8055", "Arkansas Nuclear One", "1", "848.8", "0", "0", 1, 1),
     ("2026-03-27", "8055", "Arkansas Nuclear One", "2", "1000", "250", "25", 1, 2),

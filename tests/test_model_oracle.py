@@ -1,4 +1,4 @@
-"""Model-build queries against their reference SQL, on clean and on odd data."""
+"""Model-build queries against their check SQL, on clean and on odd data."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_check_sql(spark, folder, name):
     path = os.path.join(data_root(), folder)
     query, sql = CASES[name]
     assert_same(query(spark, path), duck(path), sql)
