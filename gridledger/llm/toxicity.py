@@ -22,7 +22,8 @@ LETTERS = np.where((W.LOWER >= 97) & (W.LOWER <= 122) | (W.LOWER >= 128), W.LOWE
 def features(texts: pa.Array, slice_bytes: int = 4 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashed features of texts, slice by slice: all feature numbers, and the bounds of each text among them.
 
-    Features are words, pairs of neighbours and pairs with one word between. Feature 0 stands at the end of
+    Features are words, the first four bytes of words (their stem), pairs of neighbours and pairs with one word
+    between. Feature 0 stands at the end of
     every text as the constant.
     """
     data, offsets = W.flat_texts(texts)
@@ -33,7 +34,8 @@ def features(texts: pa.Array, slice_bytes: int = 4 << 20) -> Iterator[tuple[np.n
         starts, ends, firsts = W.word_bounds(part, at)
         one = W.word_hashes(part, starts, ends)
         owner = np.repeat(np.arange(b - a), np.diff(firsts))
-        groups, owners = [one], [owner]
+        groups, owners = [one, W.word_hashes(part, starts, np.minimum(ends, starts + 4)) + np.uint64(1)], [owner, owner]
+        groups[1] = W.mix(groups[1])
         for gap, salt in ((1, 2), (2, 3)):
             same = owner[gap:] == owner[:-gap]
             groups.append(W.pair(one[:-gap] + np.uint64(salt), one[gap:])[same])
@@ -52,10 +54,10 @@ class Learner:
 
     z: np.ndarray
     n: np.ndarray
-    alpha: float = 0.1
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 1.0
-    l2: float = 1.0
+    l1: float = 6.0
+    l2: float = 0.0
 
     def weights(self, at: np.ndarray | slice) -> np.ndarray:
         z, n = self.z[at], self.n[at]
@@ -81,17 +83,17 @@ def _lesson(state):
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                 learner.learn(numbers[a:b], labels[k])
                 k += 1
-        at = np.flatnonzero(learner.n)
+        at = np.flatnonzero(learner.n != state.value[1])
         return pa.table({"at": at, "z": learner.z[at], "n": learner.n[at]})
 
     return learn
 
 
-def fit_toxicity(labelled: DataFrame, passes: int = 4, learners: int = 6, max_rows: int = 20_000, seed: int = 7) -> np.ndarray:
+def fit_toxicity(labelled: DataFrame, passes: int = 3, learners: int = 4, max_rows: int = 20_000, seed: int = 7) -> np.ndarray:
     """Weights learned from the columns id, text and label (0 or 1).
 
     Learning takes at most ``max_rows`` rows, the first by a hash of their id, dealt to ``learners`` tasks. After
-    each pass the learners' states are averaged, coordinate by coordinate. States and weights have 2**20
+    each pass the states of the learners that met a coordinate are averaged there. States and weights have 2**20
     coordinates however many rows there are.
     """
     rows = labelled.where("label in (0, 1)").orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(max_rows)
@@ -99,11 +101,8 @@ def fit_toxicity(labelled: DataFrame, passes: int = 4, learners: int = 6, max_ro
     spark, z, n = labelled.sparkSession, np.zeros(1 << BITS, np.float32), np.zeros(1 << BITS, np.float32)
     for _ in range(passes):
         state = spark.sparkContext.broadcast((z, n))
-
         states = rows.groupBy("learner").applyInArrow(_lesson(state), "at long, z double, n double")
-        active = max(1, rows.select("learner").distinct().count())
-        mean = states.groupBy("at").agg((F.sum("z") / active).alias("z"), (F.sum("n") / active).alias("n")).toPandas()
-        z, n = np.zeros_like(z), np.zeros_like(n)
+        mean = states.groupBy("at").agg(F.avg("z").alias("z"), F.avg("n").alias("n")).toPandas()
         z[mean["at"]], n[mean["at"]] = mean["z"], mean["n"]
         state.unpersist()
     return Learner(z, n).weights(slice(None)).astype(np.float32)
