@@ -115,16 +115,17 @@ def later(values: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return out
 
 
-def bits_of(answers: pa.Table, level: int, hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """The answers of one level, in the order of the hashes that the block had sent."""
-    out = np.zeros(len(hashes), dtype=bool)
+def bits_of(answers: pa.Table, level: int, hashes: np.ndarray, buckets: int, codes: bool = False) -> np.ndarray:
+    """The answers of one level, in the order of the hashes that the block had sent: bits, or ``codes`` of a byte each."""
+    out = np.zeros(len(hashes), dtype=np.uint8 if codes else bool)
     if not len(hashes):
         return out
     to, order, bounds = dealt(hashes, buckets)
     mine = answers.filter(pa.array(answers["level"].to_numpy() == level))
     bits = dict(zip(mine["bucket"].to_pylist(), mine["bits"].to_pylist(), strict=True))
     for bucket, x, y in zip(to, bounds[:-1], bounds[1:], strict=True):
-        out[order[x:y]] = np.unpackbits(np.frombuffer(bits[int(bucket)], np.uint8), count=y - x).astype(bool)
+        blob = np.frombuffer(bits[int(bucket)], np.uint8)
+        out[order[x:y]] = blob if codes else np.unpackbits(blob, count=y - x).astype(bool)
     return out
 
 
