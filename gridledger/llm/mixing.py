@@ -137,6 +137,26 @@ def mix_sources(
     return out.select("row.doc_id", "row.tie", "source", "row.size", "source_size", "target", "pieces")
 
 
+def mixed_texts(docs: DataFrame, mix: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` as the mix takes them, once for each pass over their source.
+
+    A document taken whole keeps its text as it is; else its text is the taken words, joined by single spaces.
+    ``mix`` is the result of ``mix_sources`` for the same rows. Equal rows are matched one to one.
+    """
+    copy = lambda *order: F.row_number().over(Window.partitionBy("__id", "__tie").orderBy(*order))
+    rows = docs.withColumns({"__id": F.col(doc_id), "__tie": F.xxhash64(text)}).withColumn("__copy", copy("__tie"))
+    passes = F.array_distinct(F.transform("pieces", lambda p: p["pass"]))
+    own = mix.select(F.col("doc_id").alias("__id"), F.col("tie").alias("__tie"), "size", "pieces").withColumn("copy", copy(F.col("pieces")))
+    joined = rows.join(own, ["__id", "__tie"]).where("__copy = copy").withColumn("__pass", F.explode(passes))
+    mine = F.filter("pieces", lambda p: p["pass"] == F.col("__pass"))
+    count = F.aggregate(mine, F.lit(0).cast("long"), lambda n, p: n + p["words"])
+    words = F.regexp_extract_all(F.col(text), F.lit(WORD), F.lit(0))
+    order = F.array_sort(F.transform(mine, lambda p: F.struct(p["first"].alias("first"), p["words"].alias("words"))))
+    taken = F.transform(order, lambda p: F.array_join(F.slice(words, (p["first"] + 1).cast("int"), p["words"].cast("int")), " "))
+    whole = F.when(count == F.col("size"), F.col(text)).otherwise(F.array_join(taken, " "))
+    return joined.select(*[whole.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
+
+
 def written(table: DataFrame) -> DataFrame:
     """The table read back from the shared checkpoint folder, so that later steps don't read the texts again."""
     checkpoint_dir(table.sparkSession)

@@ -115,7 +115,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     Null and empty texts have the constant only. Rows that repeat an id are each scored; null ids are scored and
     never learned from. Without labels every score is 0.5. Other columns are not read.
     """
-    table = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
+    table = docs.select(F.col(doc_id).cast("long").alias("id"), F.lower(F.col(text)).alias("text"))
     known = labels.select(F.col(doc_id).cast("long").alias("id"), F.col("toxic").cast("int").alias("label")).where(learning_rows())
     weights = fit_toxicity(table.join(known, "id"))
     shared = docs.sparkSession.sparkContext.broadcast(weights)
