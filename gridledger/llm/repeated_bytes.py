@@ -199,8 +199,8 @@ def _held_earlier(text: np.ndarray, starts: np.ndarray, ids: np.ndarray, window:
 
 def _kept(block: _Block, late: np.ndarray) -> pa.Table:
     covered = np.zeros(len(block.data) + 1, np.int32)
-    np.add.at(covered, late, 1)
-    np.add.at(covered, late + block.window, -1)
+    covered[late] += 1
+    covered[late + block.window] -= 1
     gone = np.cumsum(covered[:-1]) > 0
     raw, removed, kept, counts = block.data.tobytes(), [], [], []
     for a, b in zip(block.offsets[:-1], block.offsets[1:], strict=True):

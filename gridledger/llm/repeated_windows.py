@@ -97,8 +97,8 @@ def remove_repeated_windows(
     def cut(key: int, table: pa.Table, answers: pa.Table | None) -> pa.Table:
         block, late = visit(steps, table, answers)
         covered = np.zeros(len(block.units) + 1, np.int32)
-        np.add.at(covered, late, 1)
-        np.add.at(covered, late + window, -1)
+        covered[late] += 1
+        covered[late + window] -= 1
         gone = np.cumsum(covered[:-1]) > 0
         return _kept(block, gone)
 

@@ -23,16 +23,23 @@ class Suffixes:
         np.cumsum((values * np.uint64(0xD6E8FEB86659FD93) ^ (values << np.uint64(23))) * self.power[:n], out=self.prefix[1:])
         self.eights = np.ndarray(n - 7, dtype=">u8", buffer=self.text, strides=(1,))
 
+    def same(self, a: np.ndarray, b: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        """Whether suffixes a and b have equal hashes over their first ``length`` bytes."""
+        x = (self.prefix[a + length] - self.prefix[a]) * self.back[a]
+        return x == (self.prefix[b + length] - self.prefix[b]) * self.back[b]
+
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Bytes that suffixes a and b have in common at their start, ``depth`` at most."""
-        low, high = np.zeros(len(a), np.int64), np.full(len(a), self.depth, np.int64)
+        out = np.full(len(a), self.depth, np.int64)
+        open_ = np.flatnonzero(~self.same(a, b, self.depth))
+        a, b = a[open_], b[open_]
+        low, high = np.zeros(len(a), np.int64), np.full(len(a), self.depth - 1, np.int64)
         for _ in range(int(self.depth).bit_length()):
             middle = (low + high + 1) // 2
-            x = (self.prefix[a + middle] - self.prefix[a]) * self.back[a]
-            y = (self.prefix[b + middle] - self.prefix[b]) * self.back[b]
-            same = x == y
+            same = self.same(a, b, middle)
             low, high = np.where(same, middle, low), np.where(same, high, np.maximum(middle - 1, low))
-        return low
+        out[open_] = low
+        return out
 
     def before(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether suffix a sorts before suffix b."""
@@ -86,7 +93,7 @@ class Suffixes:
     def equal_neighbours(self, starts: np.ndarray) -> np.ndarray:
         """For sorted suffixes, whether each equals the one before over ``depth`` bytes; equal hashes are verified."""
         a, b = starts[1:], starts[:-1]
-        same = self.common(a, b) == self.depth
+        same = self.same(a, b, self.depth)
         for at in [*range(0, self.depth - 7, 8), self.depth - 8]:
             same &= self.eights[a + at] == self.eights[b + at]
         return np.concatenate([[False], same])
