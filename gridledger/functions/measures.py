@@ -39,12 +39,17 @@ def one_decimal(c: str | Column) -> Column:
     n = F.floor(t)
     half = n + F.lit(0.5)
     up = (t > half) | ((t == half) & (err >= 0))
-    tenths = (n + F.when(up, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
+    tenths = (n + F.when(up, F.lit(1)).otherwise(F.lit(0))).try_cast("bigint")
     digits = F.concat(
-        (tenths / 10).cast("bigint").cast("string"),
+        ((tenths - tenths % 10) / 10).cast("bigint").cast("string"),
         F.lit("."),
         (tenths % 10).cast("string"),
     )
+    # ten times a large double is no longer exact, but from 2^49 on its fraction
+    # is in eighths, whose tenths are
+    eighths = F.floor((a - F.floor(a)) * 10 + F.lit(0.5)).cast("string")
+    large = F.when(a < 2.0**63, F.concat(a.try_cast("bigint").cast("string"), F.lit("."), eighths)).otherwise(F.format_string("%.1f", a))
+    digits = F.when(a >= 2.0**49, large).otherwise(digits)
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("NaN"))

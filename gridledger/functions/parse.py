@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 from gridledger.functions.text import _col, strip
 
 # Year-month-day with a four-digit year and one- or two-digit month and day.
-DAY_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DAY_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # Exactly YYYY-MM-DD, as typed into the dashboard's date picker.
-ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent; or NaN / infinity in any letter case.
 MEASURE_PATTERN = (
     r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    r"|(?i:nan|inf|infinity))$"
+    r"|(?i:nan|inf|infinity))\z"
 )
 # A JSON integer or a string of digits, as the feed's row total must be.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def parse_day(c: str | Column) -> Column:
@@ -42,7 +42,7 @@ def parse_iso_day(c: str | Column) -> Column:
 def parse_measure(c: str | Column) -> Column:
     """Untrimmed decimal text to a DOUBLE; null when the text is not a number."""
     s = _col(c)
-    signed_nan = s.rlike(r"^[+-](?i:nan)$")
+    signed_nan = s.rlike(r"^[+-](?i:nan)\z")
     return F.when(
         s.rlike(MEASURE_PATTERN),
         F.coalesce(s.try_cast("double"), F.when(signed_nan, F.lit(float("nan")))),

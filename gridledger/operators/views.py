@@ -81,7 +81,13 @@ def facility_view(gen_view: DataFrame) -> DataFrame:
 def to_date(value: str | dt.date | None) -> dt.date | None:
     if value is None or isinstance(value, dt.date):
         return value
-    return dt.date.fromisoformat(value)
+    try:
+        day = dt.date.fromisoformat(value)
+    except ValueError:
+        day = None
+    if day is None or day.isoformat() != value:
+        raise InvalidParameterError(f"date must be a day as YYYY-MM-DD, got {value!r}")
+    return day
 
 
 def filter_date(view: DataFrame, day: str | dt.date | Column | None) -> DataFrame:
@@ -146,6 +152,10 @@ def as_result(view: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return view.select(*cols)
 
 
+# The deepest row that a top-k plan can address.
+MAX_TOP_ROWS = 2**31 - 1
+
+
 def page_rows(view: DataFrame, order: list[Column], page: int, page_size: int) -> DataFrame:
     """Rows ((page-1)*size, page*size] of the ordered view, numbered 1-based in the whole order.
 
@@ -154,6 +164,9 @@ def page_rows(view: DataFrame, order: list[Column], page: int, page_size: int) -
     the view.
     """
     offset = (page - 1) * page_size
+    if offset + page_size > MAX_TOP_ROWS:
+        numbered = view.withColumn("row_no", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+        return numbered.where(F.col("row_no").between(offset + 1, offset + page_size))
     top = view.orderBy(*order).offset(offset).limit(page_size) if offset else view.orderBy(*order).limit(page_size)
     numbered = top.withColumn("row_no", F.row_number().over(Window.orderBy(*order)) + F.lit(offset))
     return numbered.withColumn("row_no", F.col("row_no").cast("bigint"))

@@ -52,10 +52,15 @@ def run_model_build(spark: SparkSession, raw: DataFrame, deploy: Deployment, fee
 
 
 def build_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the model from the raw landing into a new folder; returns the written outages table."""
+    """Rebuild the model from the raw landing into a new folder; returns the written outages table.
+
+    The checks run first: a failing build leaves no folder and no run-log row.
+    """
+    raw = dedup_raw(spark, folder)
+    check_model(raw)
     deploy = Deployment(spark, work_dir(spark, "build_model"))
     raw_dir = deploy.new_dir("raw")
-    write_raw(dedup_raw(spark, folder), raw_dir)
+    write_raw(raw, raw_dir)
     deploy.append_run(feed="all", mode="dedup", status="completed", raw_dir=raw_dir)
     summary = run_model_build(spark, read_raw(spark, raw_dir), deploy)
     return spark.read.parquet(f"{summary['model_dir']}/outages.parquet").select(*OUTAGE_COLUMNS)

@@ -49,7 +49,7 @@ def iso_day(c: str) -> str:
 
 
 def measure(c: str) -> str:
-    pattern = MEASURE_PATTERN.removeprefix("^").removesuffix("$")
+    pattern = MEASURE_PATTERN.removeprefix("^").removesuffix(r"\z")
     return f"(CASE WHEN regexp_full_match({c}, '{pattern}') THEN TRY_CAST({c} AS DOUBLE) END)"
 
 

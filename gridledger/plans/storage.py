@@ -72,8 +72,8 @@ class Deployment:
         return row[0][0] if row else None
 
     def state(self, feed: str) -> dict:
-        """The load state a feed resumes from: the newest run-log row, defaults filled in."""
-        log = self.run_log().where(F.col("feed") == feed)
+        """The load state a feed resumes from: the newest row of a load, defaults filled in."""
+        log = self.run_log().where((F.col("feed") == feed) & ~F.col("mode").isin("model", "dedup"))
         rows = log.orderBy(F.col("last_run_at").desc(), F.col("run_id").desc()).limit(1).collect()
         if not rows:
             return {"full_extract_completed": False, "next_offset": None, "last_successful_period": None}
@@ -140,8 +140,8 @@ def check_model(raw: DataFrame) -> list[dict]:
     failed = [r for r in report if not r["passed"]]
     if failed:
         nulls = [r.asDict() for r in M.null_profile(base).where("blocking").collect()]
-        facilities = [r["facility_id"] for r in M.facility_conflicts(base).limit(20).collect()]
-        generators = [r["generator_id"] for r in M.generator_conflicts(base).limit(20).collect()]
+        facilities = [r["facility_id"] for r in M.facility_conflicts(base).collect()]
+        generators = [r["generator_id"] for r in M.generator_conflicts(base).collect()]
         detail = f"nulls={nulls} facility_conflicts={facilities} generator_conflicts={generators}"
         raise M.ModelCheckError(f"model checks failed: {failed}; {detail}", report)
     return report

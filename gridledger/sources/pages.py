@@ -47,7 +47,7 @@ def response_class(doc: Column) -> Column:
     data = F.variant_get(doc, "$.response.data", "variant")
     total_is_integer = F.schema_of_variant(total).isin(*INTEGER_TYPES) | (
         (F.schema_of_variant(total) == "STRING")
-        & F.variant_get(total, "$", "string").rlike(r"^[0-9]+$")
+        & F.variant_get(total, "$", "string").rlike(r"^[0-9]+\z")
     )
     return (
         F.when(status.isNull(), F.lit("network"))
@@ -71,7 +71,7 @@ def total_reported(doc: Column) -> Column:
     total = F.variant_get(doc, "$.response.total", "variant")
     kind = F.schema_of_variant(total)
     text = F.variant_get(total, "$", "string")
-    is_int = kind.isin(*INTEGER_TYPES) | ((kind == "STRING") & text.rlike(r"^[0-9]+$"))
+    is_int = kind.isin(*INTEGER_TYPES) | ((kind == "STRING") & text.rlike(r"^[0-9]+\z"))
     return F.when(is_int, text.try_cast("bigint"))
 
 
@@ -140,6 +140,8 @@ def page_audit(feed_pages: DataFrame) -> DataFrame:
 def final_attempts(feed_pages: DataFrame) -> DataFrame:
     """The highest attempt of each (run_id, page_offset), with the page's attempt count.
 
+    If an attempt number repeats, the later fetch counts.
+
     The choice is made on the narrow key columns (a partial aggregate per
     page), then joined back, so bodies are never shuffled to pick the final
     attempt; the join side has one row per page and is broadcast when its
@@ -147,9 +149,10 @@ def final_attempts(feed_pages: DataFrame) -> DataFrame:
     """
     pages = spread_pages(feed_pages)
     finals = pages.groupBy(*PAGE_KEY).agg(
-        F.max("attempt").alias("attempt"), F.count("*").alias("attempts")
+        F.max(F.struct("attempt", "fetch_id")).alias("last"), F.count("*").alias("attempts")
     )
-    return pages.join(finals, [*PAGE_KEY, "attempt"], "inner")
+    finals = finals.select(*PAGE_KEY, "last.attempt", "last.fetch_id", "attempts")
+    return pages.join(finals, [*PAGE_KEY, "attempt", "fetch_id"], "inner")
 
 
 def page_outcomes(feed_pages: DataFrame) -> DataFrame:

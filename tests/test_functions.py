@@ -82,3 +82,20 @@ def test_redaction_forms(spark):
     for r in df.select(redact_keys("m").alias("got"), "want").collect():
         assert r.got == r.want
     assert df.select(F.count("*")).collect()[0][0] == len(lines)
+
+
+def test_final_newlines_are_not_numbers(spark):
+    rows = spark.createDataFrame([("1.5\n",), ("1.5\r\n",), ("1.5",)], "s string").select(parse_measure("s").alias("x")).collect()
+    assert [r.x for r in rows] == [None, None, 1.5]
+
+
+def test_one_decimal_of_large_values(spark):
+    values = [(1e18,), (9e16,), (-9e16,), (2.0**60,), (2.0**50 + 0.25,), (123456789012345.25,), (0.25,)]
+    rows = spark.createDataFrame(values, "x double").select(one_decimal("x").alias("s")).collect()
+    assert [r.s for r in rows] == ["1000000000000000000.0", "90000000000000000.0", "-90000000000000000.0", "1152921504606846976.0", "1125899906842624.3", "123456789012345.3", "0.3"]
+
+
+def test_key_inside_a_quoted_value_is_masked_with_it(spark):
+    # made-up key text
+    row = spark.createDataFrame([("{'api_key': 'foo api_key=bar'} api_key=x&y",)], "m string").select(redact_keys("m").alias("m")).first()
+    assert row.m == "{'api_key': '***REDACTED***'} api_key=***REDACTED***&y"
