@@ -16,16 +16,16 @@ from gridledger.schemas import RAW_SCHEMA
 
 # Made-up feed rows for the test.
 ROWS = [
-    ("2026-03-27", "8055", "Arkansas Nuclear One", "1", "848.8", "0", "0", 1, 1),
-    ("2026-03-27", "8055", "Arkansas Nuclear One", "2", "1000", "250", "25", 1, 2),
+    ("2026-03-27", "7311", "Alder Reach", "1", "812.4", "0", "0", 1, 1),
+    ("2026-03-27", "7311", "Alder Reach", "2", "1000", "250", "25", 1, 2),
     ("2026-03-27", "46", "Birch Point", "1", "1200", "1200", "100", 1, 3),
     ("2026-03-27", "46", "Birch Point", "1", "1200", "600", "50", 1, 4),
     ("2026-03-27", "900", "Cedar Bay", "1", "0", "0", "0", 1, 5),
     ("2026-03-26", " 46 ", "Birch Point\t", "2", "800", "200", "25", 1, 6),
     ("2026-03-26", "46", "Birch Point", "1", "1200", "0", "0", 1, 7),
-    ("2026-03-26", "8055", "Arkansas Nuclear One", "1", None, "0", "0", 1, 8),
-    ("2026-03-26", "8055", "  ", "2", "1000", "0", "0", 1, 9),
-    ("2026-03-25", "8055", "Arkansas Nuclear One", "1", "848.8", "848.8", "100", 1, 10),
+    ("2026-03-26", "7311", "Alder Reach", "1", None, "0", "0", 1, 8),
+    ("2026-03-26", "7311", "  ", "2", "1000", "0", "0", 1, 9),
+    ("2026-03-25", "7311", "Alder Reach", "1", "812.4", "812.4", "100", 1, 10),
 ]
 
 
@@ -51,11 +51,11 @@ def test_facility_view_is_ratio_of_sums(landing):
         (r.period_date.isoformat(), r.facility_id): (r.total_capacity_mw, r.total_outage_mw, r.percent_outage)
         for r in view.collect()
     }
-    assert got[("2026-03-27", "8055")] == pytest.approx((1848.8, 250.0, 13.522284725227173))
+    assert got[("2026-03-27", "7311")] == pytest.approx((1812.4, 250.0, 13.793864489075258))
     assert got[("2026-03-27", "46")] == (1200.0, 600.0, 50.0)
     assert got[("2026-03-27", "900")] == (0.0, 0.0, 0.0)
     assert got[("2026-03-26", "46")] == (2000.0, 200.0, 10.0)
-    assert got[("2026-03-25", "8055")] == (848.8, 848.8, 100.0)
+    assert got[("2026-03-25", "7311")] == (812.4, 812.4, 100.0)
     assert len(got) == 5
 
 
