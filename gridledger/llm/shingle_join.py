@@ -119,9 +119,9 @@ def near_duplicates(
 
     Words are compared with A to Z in lower case. A text with fewer than ``length`` words is one shingle. Texts
     with equal sets are one node; nodes with equal size and prefix are one group. Groups that share a prefix
-    shingle are candidates. Each node is first verified against one hub, the group it shares most with; only nodes
-    that are then still in different components are compared pair by pair, so a large group of near copies costs
-    one comparison for each copy.
+    shingle are candidates. Each node is first verified against one hub, the least edited of the groups it shares
+    most with; only nodes that are then still in different components are compared pair by pair, so a large group
+    of near copies costs one comparison for each copy.
 
     Returns doc_id, n_shingles and component_id, the smallest id reachable. Null and empty texts have no shingles
     and stand alone. Rows that repeat an id are compared each and share a component only if linked; null ids take
@@ -133,7 +133,9 @@ def near_duplicates(
     nodes = written(open_.select("node", "size", "prefix", "shift", "tokens", group.alias("group")).dropDuplicates(["node"]))
     groups = nodes.groupBy("group").agg(F.min("node").alias("head"), F.min_by(F.struct("size", "prefix", "shift"), "node").alias("g"))
     postings = written(groups.select("group", "head", "g.size", F.posexplode("g.prefix").alias("place", "token"), "g.shift").withColumn("place", F.col("place") + F.col("shift")).drop("shift"))
-    hubs = postings.groupBy("token").agg(F.min(F.struct("head", "group")).alias("hub"), F.count("*").alias("n")).where("n > 1")
+    # the fewer rarer shingles come before a shared one, the nearer is the text to what its copies have in common
+    nearest = F.struct((F.col("place") / F.col("size")).alias("share"), "head", "group")
+    hubs = postings.groupBy("token").agg(F.min(nearest).alias("hub"), F.count("*").alias("n")).where("n > 1")
     votes = postings.join(hubs, "token").where("hub.group <> group").groupBy("group", F.col("hub.head").alias("b")).count()
     best = votes.groupBy("group").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b"))
     members = nodes.select(F.col("node").alias("a"), "group")
