@@ -282,21 +282,13 @@ def feed_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
         "feed"
     ).agg(F.sum("n_records").alias("received"))
     keys = _reload_rows(feed).groupBy("feed").agg(F.count("*").alias("distinct_keys"))
-    expected = full_runs.join(reported, "feed", "left").select(
-        "feed",
-        F.explode(
-            F.when(
-                F.col("reported") > 0,
-                F.sequence(F.lit(0).cast("bigint"), F.col("reported") - 1, F.col("page_length").cast("bigint")),
-            )
-        ).alias("page_offset"),
-    )
-    good_offsets = summary.where("good").join(
-        roles.where(F.col("role").isin("full", "resume")).select("run_id", "feed"), "run_id"
-    ).select("feed", "page_offset").distinct()
-    missing = expected.join(good_offsets, ["feed", "page_offset"], "left_anti").groupBy("feed").agg(
-        F.count("*").alias("missing_pages")
-    )
+    # pages expected from the total, less the good ones among them; no list of offsets is built
+    expected = full_runs.join(reported, "feed").where(F.col("reported") > 0).select("feed", "reported", "page_length")
+    good = summary.where("good").join(roles.where(F.col("role").isin("full", "resume")).select("run_id", "feed"), "run_id")
+    aligned = (F.col("page_offset") < F.col("reported")) & (F.col("page_offset") % F.col("page_length") == 0)
+    missing = expected.join(good.select("feed", "page_offset"), "feed", "left").groupBy("feed", "reported", "page_length").agg(
+        F.count_distinct(F.when(aligned, F.col("page_offset"))).alias("n")
+    ).select("feed", (F.ceil(F.col("reported") / F.col("page_length")) - F.col("n")).alias("missing_pages"))
     out = (
         full_runs.select("feed")
         .join(reported, "feed", "left")

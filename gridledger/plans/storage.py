@@ -96,13 +96,14 @@ def write_raw(raw: DataFrame, path: str) -> None:
 
     Rows whose period does not parse land in the null partition. Within a
     month rows are ordered period descending, then facility and generator,
-    which keeps each file's statistics tight for day filters.
+    which keeps each file's statistics tight for day filters. Rows are dealt by
+    range, so a large month is written by several tasks.
     """
     month = F.date_format(F.trunc(parse_day("period"), "month"), "yyyy-MM")
     (
         raw.withColumn("period_month", month)
-        .repartition("period_month")
-        .sortWithinPartitions(F.col("period").desc(), "facility", "generator")
+        .repartitionByRange("period_month", "period", "facility", "generator")
+        .sortWithinPartitions("period_month", F.col("period").desc(), "facility", "generator")
         .write.mode("overwrite")
         .partitionBy("period_month")
         .parquet(path)
@@ -115,17 +116,17 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 
 def write_model(model, model_dir: str) -> None:
     """Write the three model tables into one new folder; the fact is partitioned by month."""
-    model.facilities.select(*FACILITY_COLUMNS).repartition(1).sortWithinPartitions("facility_id").write.mode(
+    model.facilities.select(*FACILITY_COLUMNS).repartitionByRange("facility_id").sortWithinPartitions("facility_id").write.mode(
         "overwrite"
     ).parquet(f"{model_dir}/facilities.parquet")
-    model.generators.select(*GENERATOR_COLUMNS).repartition(1).sortWithinPartitions(
+    model.generators.select(*GENERATOR_COLUMNS).repartitionByRange("facility_id", "generator_code").sortWithinPartitions(
         "facility_id", "generator_code"
     ).write.mode("overwrite").parquet(f"{model_dir}/generators.parquet")
     (
         model.outages.select(*OUTAGE_COLUMNS)
         .withColumn("period_month", F.date_format("period_date", "yyyy-MM"))
-        .repartition("period_month")
-        .sortWithinPartitions("period_date", "generator_id")
+        .repartitionByRange("period_date", "generator_id")
+        .sortWithinPartitions("period_month", "period_date", "generator_id")
         .write.mode("overwrite")
         .partitionBy("period_month")
         .parquet(f"{model_dir}/outages.parquet")

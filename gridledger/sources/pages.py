@@ -180,9 +180,13 @@ def page_outcomes(feed_pages: DataFrame) -> DataFrame:
 
 
 def good_page_docs(feed_pages: DataFrame) -> DataFrame:
-    """Parsed final attempts of good pages: ``run_id, page_offset, doc`` plus ``total_reported``."""
+    """Final attempts with the parsed body ``doc``, which is null for pages that are not good.
+
+    Bad pages are not filtered out: a filter on the class would be moved below
+    the parse and repeat it for every check.
+    """
     final = classified_fetches(final_attempts(feed_pages))
-    return final.where(F.col("class") == "ok").select("run_id", "page_offset", "doc", "total_reported")
+    return final.select("run_id", "page_offset", F.when(F.col("class") == "ok", F.col("doc")).alias("doc"))
 
 
 def explode_records(docs: DataFrame) -> DataFrame:

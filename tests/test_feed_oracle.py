@@ -45,3 +45,8 @@ def test_matches_check_sql(spark, folder, name):
     path = os.path.join(data_root(), folder)
     query, sql = CASES[name]
     assert_same(query(spark, path), duck(path), sql)
+
+
+def test_page_bodies_are_parsed_once(spark, sf0001):
+    plan = PF.page_records(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("parsejson") == 1
