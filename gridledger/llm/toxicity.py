@@ -102,8 +102,9 @@ def fit_toxicity(labelled: DataFrame, passes: int = 3, learners: int = 4, max_ro
     for _ in range(passes):
         state = spark.sparkContext.broadcast((z, n))
         states = rows.groupBy("learner").applyInArrow(_lesson(state), "at long, z double, n double")
-        mean = states.groupBy("at").agg(F.avg("z").alias("z"), F.avg("n").alias("n")).toPandas()
-        z[mean["at"]], n[mean["at"]] = mean["z"], mean["n"]
+        mean = states.groupBy("at").agg(F.avg("z").cast("float").alias("z"), F.avg("n").cast("float").alias("n")).toArrow()
+        at = mean["at"].to_numpy()
+        z[at], n[at] = mean["z"].to_numpy(), mean["n"].to_numpy()
         state.unpersist()
     return Learner(z, n).weights(slice(None)).astype(np.float32)
 
