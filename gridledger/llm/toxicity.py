@@ -74,17 +74,18 @@ class Learner:
 
 
 def _lesson(state):
-    """One pass over a learner's rows from a shared state."""
+    """One pass over a learner's rows, a partition, from a shared state."""
 
-    def learn(table):
+    def learn(batches):
         learner = Learner(*(x.astype(np.float64) for x in state.value))
-        labels, k = table["label"].to_pylist(), 0
-        for numbers, bounds in features(table["text"]):
-            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                learner.learn(numbers[a:b], labels[k])
-                k += 1
+        for batch in batches:
+            labels, k = batch.column("label").to_pylist(), 0
+            for numbers, bounds in features(batch.column("text")):
+                for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                    learner.learn(numbers[a:b], labels[k])
+                    k += 1
         at = np.flatnonzero(learner.n != state.value[1])
-        return pa.table({"at": at, "z": learner.z[at], "n": learner.n[at]})
+        yield pa.RecordBatch.from_pydict({"at": at, "z": learner.z[at], "n": learner.n[at]})
 
     return learn
 
@@ -97,11 +98,11 @@ def fit_toxicity(labelled: DataFrame, passes: int = 3, learners: int = 4, max_ro
     coordinates however many rows there are.
     """
     rows = labelled.where("label in (0, 1)").orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(max_rows)
-    rows = written(rows.withColumn("learner", F.pmod(F.xxhash64("id"), F.lit(learners)).cast("int")).repartition(learners, "learner"))
+    rows = written(rows.repartition(learners, "id"))
     spark, z, n = labelled.sparkSession, np.zeros(1 << BITS, np.float32), np.zeros(1 << BITS, np.float32)
     for _ in range(passes):
         state = spark.sparkContext.broadcast((z, n))
-        states = rows.groupBy("learner").applyInArrow(_lesson(state), "at long, z double, n double")
+        states = rows.mapInArrow(_lesson(state), "at long, z double, n double")
         mean = states.groupBy("at").agg(F.avg("z").cast("float").alias("z"), F.avg("n").cast("float").alias("n")).toArrow()
         at = mean["at"].to_numpy()
         z[at], n[at] = mean["z"].to_numpy(), mean["n"].to_numpy()
