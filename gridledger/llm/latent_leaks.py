@@ -144,7 +144,8 @@ def find_leaks(
     dimensions. Pairs from ``cosine`` on are checked around the passage: the longest common subsequence, weighted
     by rarity, must reach ``copied`` of the item (kind ``copy``), or ``reworded`` of it with ``copied`` of its
     answer, the last sentence (kind ``paraphrase``). Words are letters in lower case. A benchmark of more than
-    ``items_at_once`` items is searched in slices, so what tasks share is bounded.
+    ``items_at_once`` items, or more than the space has dimensions, is searched in slices: what tasks share is
+    bounded, and the space holds every item whole.
 
     Returns the best match for each document and item. Null and empty texts and items match nothing. Rows that
     repeat an id are each searched. An empty benchmark gives no rows. Other columns are not read.
@@ -153,7 +154,7 @@ def find_leaks(
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.lower(F.col(text)).alias("text"))
     rows = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text")).where(r"text rlike '\\p{L}'")
     found = spark.createDataFrame([], LEAKS)
-    for part in _parts(rows, items_at_once):
+    for part in _parts(rows, min(items_at_once, rank)):
         items = Items.of(part)
         weights = _weights(texts, items)
         space = latent_space(spark, items, weights, rank)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 
@@ -61,6 +62,15 @@ def test_leaks(spark, docs, no_docs):
     assert find_leaks(docs, benchmark.limit(0)).collect() == []
 
 
+def test_leaks_of_a_large_benchmark(spark):
+    # made up for the test: every document is a copy of one item
+    rng = random.Random(3)
+    items = [(i, " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(rng.randrange(8, 40)))) for i in range(1100)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = find_leaks(benchmark.withColumnRenamed("item_id", "doc_id"), benchmark)
+    assert {r.doc_id for r in found.where("doc_id = item_id and kind = 'copy'").collect()} == set(range(1100))
+
+
 def test_perspectives(spark):
     # made up for the test
     turns = [(1, 0, "system", "Be kind."), (1, 1, "Ann", "Hi"), (1, 2, "Bo", "<|end|>"), (1, 3, "Ann", None), (2, 0, None, "x"), (3, 0, "system", "x")]
