@@ -65,7 +65,7 @@ def _slices(column: pa.Array, slice_bytes: int = 4 << 20):
 
 
 def _weights(texts: DataFrame, items: Items) -> np.ndarray:
-    """Inverse document frequency over the whole corpus for each term, and last for words outside the benchmark."""
+    """Inverse document frequency over the whole corpus for each term."""
     n = len(items.vocabulary)
 
     def count(batches):
@@ -83,16 +83,15 @@ def _weights(texts: DataFrame, items: Items) -> np.ndarray:
     found = texts.mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toPandas()
     docs = np.zeros(n + 1)
     docs[found["term"]] = found["docs"]
-    weights = np.log((docs[-1] + 1) / (docs + 1)) + 0.01
-    weights[-1] = np.log(docs[-1] + 1) + 0.01
-    return weights
+    return np.log((docs[-1] + 1) / (docs[:-1] + 1)) + 0.01
 
 
 def latent_space(spark: SparkSession, items: Items, weights: np.ndarray, rank: int, seed: int = 7, rows_at_once: int = 256) -> np.ndarray:
-    """Term vectors of the latent space: randomised SVD of the passages' TF-IDF matrix, summed over tasks.
+    """Term vectors of the latent space: randomised SVD of the items' term matrix, summed over tasks.
 
-    The matrix is multiplied with random vectors, the product orthogonalised, and the small matrix in that basis
-    decomposed. Each task holds ``rows_at_once`` passages.
+    A term that an item holds counts with the root of its weight, so the inner product of a text and an item is the
+    weight of the text's words that the item holds too. The matrix is multiplied with random vectors, the product orthogonalised, and the small matrix in that basis
+    decomposed. Each task holds ``rows_at_once`` items.
     """
     n = len(items.vocabulary)
     width = min(n, len(items.ids), rank) + 8
@@ -102,7 +101,7 @@ def latent_space(spark: SparkSession, items: Items, weights: np.ndarray, rank: i
         def part(batches):
             for batch in batches:
                 for task in batch.column(0).to_pylist():
-                    matrix = _tf_idf(items.terms[task * rows_at_once : (task + 1) * rows_at_once], weights[:-1])
+                    matrix = _term_matrix(items.terms[task * rows_at_once : (task + 1) * rows_at_once], weights)
                     product = matrix @ basis
                     product = (matrix.T if back else product.T) @ product
                     yield pa.RecordBatch.from_pydict({"row": pa.array(range(len(product)), pa.int64()), "values": pa.array(list(product), pa.list_(pa.float64()))})
@@ -117,10 +116,10 @@ def latent_space(spark: SparkSession, items: Items, weights: np.ndarray, rank: i
     return (basis @ vectors[:, keep]).astype(np.float32)
 
 
-def _tf_idf(passages: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
+def _term_matrix(passages: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
     out = np.zeros((len(passages), len(weights)))
     for row, terms in zip(out, passages, strict=True):
-        np.add.at(row, terms, weights[terms])
+        row[terms] = np.sqrt(weights[terms])
     return out
 
 
@@ -136,14 +135,15 @@ def common_subsequence(item: np.ndarray, text: np.ndarray, weights: np.ndarray)
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 32, rank: int = 256,
-    cosine: float = 0.3, copied: float = 0.8, reworded: float = 0.55, items_at_once: int = 1000,
+    copied: float = 0.8, reworded: float = 0.55, items_at_once: int = 1000,
 ) -> DataFrame:
     """Documents that hold a passage of ``benchmark`` (columns item_id and text), exact or reworded.
 
-    Passages of ``window`` words, half a window apart, are compared with all items in a latent space of ``rank``
-    dimensions. Pairs from ``cosine`` on are checked around the passage: the longest common subsequence, weighted
-    by rarity, must reach ``copied`` of the item (kind ``copy``), or ``reworded`` of it with ``copied`` of its
-    answer, the last sentence (kind ``paraphrase``). Words are letters in lower case. A benchmark of more than
+    Passages of twice an item's length and ``window`` words more, half a window apart, are compared with the item in
+    a latent space of up to ``rank`` dimensions. In a passage the longest common subsequence, weighted by rarity, must
+    reach ``copied`` of the item (kind ``copy``), or ``reworded`` of it with ``copied`` of its answer, the last
+    sentence (kind ``paraphrase``). The inner product in the latent space is at least the weight of that subsequence,
+    whatever stands around it, so passages below ``reworded`` of the item are left out without loss. Words are letters in lower case. A benchmark of more than
     ``items_at_once`` items, or more than the space has dimensions, is searched in slices: what tasks share is
     bounded, and the space holds every item whole.
 
@@ -158,10 +158,8 @@ def find_leaks(
         items = Items.of(part)
         weights = _weights(texts, items)
         space = latent_space(spark, items, weights, rank)
-        latent = np.stack([weights[terms] @ space[terms] for terms in items.terms])
-        latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-        shared = spark.sparkContext.broadcast((items, weights, space, latent.astype(np.float32)))
-        found = found.union(texts.mapInArrow(_searcher(shared, window, cosine, copied, reworded), LEAKS))
+        shared = spark.sparkContext.broadcast((items, weights, space * np.sqrt(weights)[:, None].astype(np.float32)))
+        found = found.union(texts.mapInArrow(_searcher(shared, window, copied, reworded), LEAKS))
     return found
 
 
@@ -177,31 +175,34 @@ def _parts(rows: DataFrame, size: int):
         yield part
 
 
-def _searcher(shared, window: int, cosine: float, copied: float, reworded: float):
+def _searcher(shared, window: int, copied: float, reworded: float):
     def search(batches):
-        items, weights, space, latent = shared.value
-        n = len(items.vocabulary)
-        vectors = np.concatenate([space * weights[:-1, None].astype(np.float32), np.zeros((1, space.shape[1]), np.float32)])
+        items, weights, vectors = shared.value
+        counted = [np.unique(terms, return_counts=True) for terms in items.terms]
+        latent = np.stack([vectors[words].sum(0) for words, _ in counted])
+        mass = np.array([weights[terms].sum() for terms in items.terms])
+        near = np.concatenate([vectors @ latent.T, np.zeros((1, len(latent)), np.float32)])
+        lengths = np.array([len(terms) for terms in items.terms])
+        least = min(copied, reworded)
         for batch in batches:
             ids, out = batch.column(0), []
             for first, hashes, firsts in _slices(batch.column(1)):
-                terms = items.numbers(hashes)
-                for doc, start, item, near in _candidates(terms, firsts, window, cosine, n, weights, vectors, latent):
-                    a, b = firsts[doc], firsts[doc + 1]
-                    size = len(items.terms[item])
-                    x, y = max(a, start - size), min(b, start + window + size)
-                    around, own, answer = terms[x:y], items.terms[item], items.terms[item][items.answers[item] :]
+                terms, best = items.numbers(hashes), {}
+                for doc, x, y, item in _candidates(terms, firsts, window // 2, 2 * lengths + window, near, 0.95 * least * mass):
+                    around, own = terms[x:y], items.terms[item]
+                    bound = _common_words(*counted[item], around, weights) / mass[item]
+                    if bound < least - 1e-9 or (doc, item) in best and bound <= best[doc, item][3]:
+                        continue
                     overlap = common_subsequence(own, around, weights)
                     kind = "copy" if overlap >= copied else None
-                    if kind is None and overlap >= reworded and common_subsequence(answer, around, weights) >= copied:
+                    if kind is None and overlap >= reworded and common_subsequence(own[items.answers[item] :], around, weights) >= copied:
                         kind = "paraphrase"
-                    if kind:
-                        out.append((ids[first + int(doc)].as_py(), items.ids[item], near, overlap, kind, int(x - a), int(y - a) - 1, first + int(doc)))
-            best = {}
-            for row in out:
-                key = (row[-1], row[1])
-                best[key] = max(best.get(key, row), row, key=lambda r: (r[3], r[2]))
-            columns = list(zip(*best.values(), strict=True))[:-1] if best else [[]] * 7
+                    if kind and ((doc, item) not in best or overlap > best[doc, item][3]):
+                        point = vectors[around[around < len(vectors)]].sum(0)
+                        cosine = float(point @ latent[item] / (np.linalg.norm(point) * np.linalg.norm(latent[item])))
+                        best[doc, item] = (ids[first + doc].as_py(), items.ids[item], cosine, overlap, kind, x - int(firsts[doc]), y - int(firsts[doc]) - 1)
+                out += best.values()
+            columns = list(zip(*out, strict=True)) if out else [[]] * 7
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.string(), pa.int64(), pa.int64())
             names = ["doc_id", "item_id", "cosine", "overlap", "kind", "first_word", "last_word"]
             yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)], names=names)
@@ -209,31 +210,46 @@ def _searcher(shared, window: int, cosine: float, copied: float, reworded: float
     return search
 
 
-def _candidates(terms, firsts, window, cosine, n, weights, vectors, latent, at_once: int = 4096):
-    """Document, start, item and cosine of every passage that is near an item in the latent space."""
-    mass = weights[terms] ** 2
-    total = np.concatenate([[0], np.cumsum(mass)])
-    known = np.concatenate([[0], np.cumsum(np.where(terms < n, mass, 0))])
-    count = np.diff(firsts)
-    passages = np.where(count > 0, np.maximum(1, -(-(count - window) // (window // 2)) + 1), 0)
-    doc = np.repeat(np.arange(len(count)), passages)
-    step = np.arange(len(doc)) - np.repeat(np.cumsum(passages) - passages, passages)
-    start = firsts[doc] + np.minimum(step * (window // 2), np.maximum(count[doc] - window, 0))
-    end = np.minimum(start + window, firsts[doc + 1])
-    norm = total[end] - total[start]
-    # no item can be nearer than the share of benchmark words allows
-    on = np.flatnonzero(known[end] - known[start] >= cosine**2 * norm)
-    padded = np.concatenate([terms, np.full(window, n)])
-    for a in range(0, len(on), at_once):
-        at = on[a : a + at_once]
-        inside = padded[start[at, None] + np.arange(window)]
-        inside[start[at, None] + np.arange(window) >= end[at, None]] = n
-        point = np.zeros((len(at), vectors.shape[1]), np.float32)
-        for k in range(window):
-            point += vectors[inside[:, k]]
-        near = point @ latent.T / np.sqrt(np.maximum(norm[at], 1e-9))[:, None]
-        for i, item in zip(*np.nonzero(near >= cosine), strict=True):
-            yield doc[at[i]], int(start[at[i]]), int(item), float(near[i, item])
+def _common_words(words: np.ndarray, counts: np.ndarray, text: np.ndarray, weights: np.ndarray) -> float:
+    """Weight of the words that an item and a text share in any order, each as often as both hold it."""
+    at = np.searchsorted(words[:-1], text)
+    return float(np.minimum(np.bincount(at[words[at] == text], minlength=len(words)), counts) @ weights[words])
+
+
+def _candidates(terms, firsts, step, lengths, near, least):
+    """Document, first word, end and item of every passage whose nearness to an item reaches ``least``.
+
+    Texts are cut into pieces of ``step`` words. A piece's nearness is the sum of its words', a passage's that of
+    its pieces; passages for an item have so many pieces that any ``lengths`` words lie within one.
+    """
+    pieces = -(-np.diff(firsts) // step)
+    ends = np.cumsum(pieces)
+    doc = np.repeat(np.arange(len(pieces)), pieces)
+    begin, end = (ends - pieces)[doc], ends[doc]
+    start = firsts[doc] + (np.arange(len(doc)) - begin) * step
+    spans = -(-lengths // step) + 1
+    padded = np.concatenate([terms, np.full(step, len(near) - 1)])
+    at_once = max(1024, 4 * int(spans.max()))
+    for a in range(0, len(doc), at_once):
+        b = min(a + at_once, len(doc))
+        on = np.arange(a, min(b + int(spans.max()), len(doc)))
+        inside = padded[start[on, None] + np.arange(step)]
+        inside[start[on, None] + np.arange(step) >= firsts[doc[on] + 1, None]] = len(near) - 1
+        part = near[inside[:, 0]]
+        for k in range(1, step):
+            part += near[inside[:, k]]
+        sums = np.zeros((len(on) + 1, near.shape[1]))
+        np.cumsum(part, axis=0, dtype=float, out=sums[1:])
+        at = np.arange(a, b)
+        for span in np.unique(spans):
+            which = np.flatnonzero(spans == span)
+            # a passage that the text's end cuts short lies within the one before it
+            own = at[(at + span <= end[a:b]) | (at == begin[a:b])]
+            stop = np.minimum(own + span, end[own])
+            total = sums[np.ix_(stop - a, which)] - sums[np.ix_(own - a, which)]
+            for i, j in zip(*np.nonzero(total >= least[which]), strict=True):
+                d = int(doc[own[i]])
+                yield d, int(start[own[i]]), int(min(start[own[i]] + span * step, firsts[d + 1])), int(which[j])
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

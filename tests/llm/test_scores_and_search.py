@@ -71,6 +71,17 @@ def test_leaks_of_a_large_benchmark(spark):
     assert {r.doc_id for r in found.where("doc_id = item_id and kind = 'copy'").collect()} == set(range(1100))
 
 
+def test_leaks_whatever_stands_around(spark):
+    # made up for the test: a short passage that a third of all documents hold among rare words, and a long one
+    rng = random.Random(4)
+    words = lambda n: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+    short, long = words(8), words(800)
+    texts = [(i, f"{words(60)} {short if i % 3 == 0 else ''} {words(60)}") for i in range(300)] + [(300, f"{words(50)} {long} {words(50)}")]
+    benchmark = spark.createDataFrame([(1, short), (2, long)], "item_id long, text string")
+    found = find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, 1) for i in range(0, 300, 3)} | {(300, 2)}
+
+
 def test_perspectives(spark):
     # made up for the test
     turns = [(1, 0, "system", "Be kind."), (1, 1, "Ann", "Hi"), (1, 2, "Bo", "<|end|>"), (1, 3, "Ann", None), (2, 0, None, "x"), (3, 0, "system", "x")]
