@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from gridledger.llm import words as W
 from gridledger.llm.toxicity import LETTERS
 
+# letters in lower case and digits; all other ASCII bytes part words
+SIGNS = np.where((W.LOWER >= 48) & (W.LOWER <= 57), W.LOWER, LETTERS)
+
 LEAKS = "doc_id long, item_id long, cosine double, overlap double, kind string, first_word long, last_word long"
 
 
@@ -29,8 +32,8 @@ class Items:
     def of(rows: list) -> Items:
         texts = pa.array([row["text"] for row in rows], pa.string())
         data, offsets = W.flat_texts(texts)
-        starts, ends, firsts = W.word_bounds(LETTERS[data], offsets)
-        hashes = W.word_hashes(LETTERS[data], starts, ends)
+        starts, ends, firsts = W.word_bounds(SIGNS[data], offsets)
+        hashes = W.word_hashes(SIGNS[data], starts, ends)
         vocabulary = np.unique(hashes)
         flags = np.zeros(1 << 16, dtype=bool)
         flags[(vocabulary >> np.uint64(48)).astype(np.int64)] = True
@@ -58,7 +61,7 @@ def _slices(column: pa.Array, slice_bytes: int = 4 << 20):
     a = 0
     while a < len(offsets) - 1:
         b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + slice_bytes, side="right")) - 1)
-        part = LETTERS[data[offsets[a] : offsets[b]]]
+        part = SIGNS[data[offsets[a] : offsets[b]]]
         starts, ends, firsts = W.word_bounds(part, offsets[a : b + 1] - offsets[a])
         yield a, W.word_hashes(part, starts, ends), firsts
         a = b
@@ -143,7 +146,7 @@ def find_leaks(
     a latent space of up to ``rank`` dimensions. In a passage the longest common subsequence, weighted by rarity, must
     reach ``copied`` of the item (kind ``copy``), or ``reworded`` of it with ``copied`` of its answer, the last
     sentence (kind ``paraphrase``). The inner product in the latent space is at least the weight of that subsequence,
-    whatever stands around it, so passages below ``reworded`` of the item are left out without loss. Words are letters in lower case. A benchmark of more than
+    whatever stands around it, so passages below ``reworded`` of the item are left out without loss. Words are letters in lower case and digits. A benchmark of more than
     ``items_at_once`` items, or more than the space has dimensions, is searched in slices: what tasks share is
     bounded, and the space holds every item whole.
 
@@ -152,7 +155,7 @@ def find_leaks(
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.lower(F.col(text)).alias("text"))
-    rows = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text")).where(r"text rlike '\\p{L}'")
+    rows = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text")).where(r"text rlike '[\\p{L}\\p{N}]'")
     found = spark.createDataFrame([], LEAKS)
     for part in _parts(rows, min(items_at_once, rank)):
         items = Items.of(part)

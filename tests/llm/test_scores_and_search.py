@@ -82,6 +82,14 @@ def test_leaks_whatever_stands_around(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, 1) for i in range(0, 300, 3)} | {(300, 2)}
 
 
+def test_leaks_of_numbers(spark):
+    # made up for the test
+    benchmark = spark.createDataFrame([(1, "12 + 30 + 57 = 99"), (2, "Add 415 to 386 and halve 922. It is 1262.")], "item_id long, text string")
+    texts = [(1, "So 12 + 30 + 57 = 99 holds"), (2, "So 13 + 31 + 58 = 102 holds"), (3, "Add 415 to 386 and halve 922. It is 1262."), (4, "Add 77 to 31 and halve 64. It is 140.")]
+    found = find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (3, 2)}
+
+
 def test_perspectives(spark):
     # made up for the test
     turns = [(1, 0, "system", "Be kind."), (1, 1, "Ann", "Hi"), (1, 2, "Bo", "<|end|>"), (1, 3, "Ann", None), (2, 0, None, "x"), (3, 0, "system", "x")]
