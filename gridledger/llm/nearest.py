@@ -103,7 +103,7 @@ def _solved(asked: pa.Table, data: pa.Table, k: int, width: int, at_once: int =
     for a in range(0, len(names), step):
         scores = (query[a : a + step] @ rows.T).astype(np.int64)
         own = names[a : a + step, None] == ids
-        scores[own] = np.iinfo(np.int64).min
+        scores[own] = np.iinfo(np.int64).min + 1  # its negation is the largest, so it sorts last
         best = np.argsort(-scores, axis=1, kind="stable")[:, :k] if len(ids) <= 4 * k else _best(scores, k)
         hit = ~np.take_along_axis(own, best, 1)
         which = np.nonzero(hit)[0]

@@ -48,6 +48,12 @@ def test_top_inner_products(spark):
     assert top_inner_products(few, few).count() == 6
 
 
+def test_top_inner_products_of_a_small_cluster(spark):
+    copies = spark.createDataFrame([(i, [3, 4]) for i in range(40)], "vec_id long, vector array<long>")
+    want = {(q, rank + 1, i) for q in range(40) for rank, i in enumerate([i for i in range(11) if i != q][:10])}
+    assert {(r.query_id, r.rank, r.vec_id) for r in top_inner_products(copies, copies).collect()} == want
+
+
 def test_leaks(spark, docs, no_docs):
     # made up for the test
     item = "The quiet harbour keeps nine copper lanterns. Each lantern burns until the tide returns. The answer is forty two lamps."
