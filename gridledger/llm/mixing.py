@@ -147,7 +147,8 @@ def mixed_texts(docs: DataFrame, mix: DataFrame, doc_id: str = "doc_id", text: s
     rows = docs.withColumns({"__id": F.col(doc_id), "__tie": F.xxhash64(text)}).withColumn("__copy", copy("__tie"))
     passes = F.array_distinct(F.transform("pieces", lambda p: p["pass"]))
     own = mix.select(F.col("doc_id").alias("__id"), F.col("tie").alias("__tie"), "size", "pieces").withColumn("copy", copy(F.col("pieces")))
-    joined = rows.join(own, ["__id", "__tie"]).where("__copy = copy").withColumn("__pass", F.explode(passes))
+    own = own.withColumnsRenamed({"__id": "__own_id", "__tie": "__own_tie"})
+    joined = rows.join(own, F.col("__id").eqNullSafe(F.col("__own_id")) & F.expr("__tie = __own_tie and __copy = copy")).withColumn("__pass", F.explode(passes))
     mine = F.filter("pieces", lambda p: p["pass"] == F.col("__pass"))
     count = F.aggregate(mine, F.lit(0).cast("long"), lambda n, p: n + p["words"])
     words = F.regexp_extract_all(F.col(text), F.lit(WORD), F.lit(0))

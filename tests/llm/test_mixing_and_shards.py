@@ -23,7 +23,9 @@ def shared_out(sizes: dict, weights: dict, total: float) -> dict:
             del open_[s]
 
 
-def test_mix(docs, rows):
+def test_mix(spark, docs, rows):
+    nameless = (None, "word " * 300, "en", "s1", 1, 0, "x")
+    docs, rows = docs.union(spark.createDataFrame([nameless], docs.schema)), [*rows, nameless]
     mix = mix_sources(docs, repeating_weights(docs, [5, 2, 1]), block=32, slots_per_shard=16)
     found = mix.collect()
     sizes = defaultdict(int)
