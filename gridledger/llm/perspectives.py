@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def rotate_perspectives(turns: DataFrame, rows_per_part: int = 256, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
+def rotate_perspectives(turns: DataFrame, rows_per_part: int | None = None, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
     """Render each dialogue once for every participant, with that speaker as the assistant.
 
     Other speakers become named users, and system turns stay system turns: they belong to no participant. A turn
@@ -14,9 +14,10 @@ def rotate_perspectives(turns: DataFrame, rows_per_part: int = 256, conversation
     inside a text are broken up by a space after ``<``. The mask lists the parts to learn from: the texts of the
     chosen speaker and their end marks, as offsets (in characters, end excluded) into the rendering.
 
-    Returns conv_id, speaker, part, first_turn, rendered and mask. A rendering covers turn numbers
-    part * rows_per_part and on, so a very long dialogue is many rows and no task holds all of it. Turns go by
-    their number, then by speaker and text; rows without a number come first, in part -1. A null role speaks as
+    Returns conv_id, speaker, part, first_turn, rendered and mask. A dialogue is rendered whole, as part 0. With
+    ``rows_per_part`` a rendering covers turn numbers part * rows_per_part and on (part -1: turns without a number),
+    for dialogues that outgrow a row; later parts then lack the system turn. Turns go by their number, null first,
+    then by speaker and text. A null role speaks as
     ``unknown``, null texts are empty, exact repeats of a row are rendered each time. Dialogues with system turns only give no
     rows. Null conversation ids are a conversation of their own. Other columns are not read.
     """
@@ -24,7 +25,7 @@ def rotate_perspectives(turns: DataFrame, rows_per_part: int = 256, conversation
     clean = lambda c: F.replace(F.coalesce(c, F.lit("")), F.lit("<|"), F.lit("< |"))
     rows = turns.select(
         F.col(conversation).alias("conv"), F.col(turn).cast("long").alias("turn"), clean(name).alias("name"), clean(F.col(text)).alias("body"),
-        F.coalesce(F.floor(F.col(turn) / rows_per_part), F.lit(-1)).cast("long").alias("part"),
+        (F.coalesce(F.floor(F.col(turn) / rows_per_part), F.lit(-1)) if rows_per_part else F.lit(0)).cast("long").alias("part"),
     )
     speakers = rows.where("name <> 'system'").select(F.col("conv").alias("c"), F.col("name").alias("speaker")).distinct()
     seen = rows.join(speakers, rows["conv"].eqNullSafe(speakers["c"])).drop("c")
