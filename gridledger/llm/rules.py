@@ -120,14 +120,13 @@ def tree_rules(tree) -> list[Rule]:
     return found
 
 
-def fit_rules(labelled: DataFrame, trees: int = 12, depth: int = 3, lasso: float = 2e-4, max_rows: int = 20_000, seed: int = 7) -> RuleModel:
+def fit_rules(labelled: DataFrame, trees: int = 12, depth: int = 3, lasso: float = 2e-4, seed: int = 7) -> RuleModel:
     """Fit a rule ensemble to the statistics and the column label (0 or 1).
 
-    Boosted trees propose rules; a logistic regression with an L1 penalty weighs them and drops most. Learning
-    takes at most ``max_rows`` rows, the first by a hash of their id. With no rows the score is 0.5, with one
-    label only it is the smoothed share of that label.
+    Boosted trees propose rules; a logistic regression with an L1 penalty weighs them and drops most. With no rows
+    the score is 0.5, with one label only it is the smoothed share of that label.
     """
-    rows = labelled.where("label in (0, 1)").orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(max_rows).transform(written)
+    rows = labelled.sort("id").transform(written)
     counts = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         good, all_ = counts.get(1, 0), sum(counts.values())
@@ -147,16 +146,29 @@ def learning_rows(doc_id: str = "id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 != 0
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.3) -> DataFrame:
+def chosen_labels(ids: DataFrame, labels: DataFrame, max_rows: int = 20_000, seed: int = 7) -> DataFrame:
+    """At most ``max_rows`` ids to learn from, with their labels: those of ``ids`` that have a label of 0 or 1.
+
+    Both tables have the column id, ``labels`` also label. The ids are the first by a hash. A bound on the hash,
+    from their number, leaves few more than are taken, so no task sees all of them. Of several labels for one id
+    the least counts.
+    """
+    known = labels.where(learning_rows() & F.col("label").isin(0, 1)).groupBy("id").agg(F.min("label").alias("label"))
+    found = written(known.join(ids.select("id"), "id", "left_semi").withColumn("by", F.xxhash64("id", F.lit(seed))))
+    share = min(1.0, (max_rows + 10 * math.sqrt(max_rows)) / max(1, found.count()))
+    return written(found.where(F.col("by") <= int(-(2**63) + share * (2**64 - 2**12))).orderBy("by", "id").limit(max_rows).select("id", "label"))
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.3, max_rows: int = 20_000) -> DataFrame:
     """Score every text for quality with rules learned from ``labels`` (columns of the id and quality).
 
-    Returns doc_id, held_out, score and predicted (1 from ``threshold`` on). Held-out rows are never learned from.
-    Null and empty texts have all statistics 0 and are scored like any other; rows that repeat an id are each
+    Returns doc_id, held_out, score and predicted (1 from ``threshold`` on). Learning takes the rows of at most
+    ``max_rows`` ids, none of them held out. Null and empty texts have all statistics 0 and are scored like any other; rows that repeat an id are each
     scored. Null ids are scored and never learned from. Other columns are not read.
     """
     table = written(with_statistics(docs, doc_id, text))
-    known = labels.select(F.col(doc_id).cast("long").alias("id"), F.col("quality").cast("int").alias("label")).where(learning_rows())
-    model = fit_rules(table.join(known, "id"))
+    known = labels.select(F.col(doc_id).cast("long").alias("id"), F.col("quality").cast("int").alias("label"))
+    model = fit_rules(table.join(chosen_labels(table, known, max_rows), "id"))
     score = table.select(F.col("id").alias("doc_id"), F.coalesce(~learning_rows(), F.lit(False)).alias("held_out"), model.score().alias("score"))
     return score.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

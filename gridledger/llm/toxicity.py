@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridledger.llm import words as W
 from gridledger.llm.mixing import written
-from gridledger.llm.rules import learning_rows
+from gridledger.llm.rules import chosen_labels, learning_rows
 
 BITS = 20
 # letters in lower case; all other ASCII bytes part words
@@ -90,15 +90,13 @@ def _lesson(state):
     return learn
 
 
-def fit_toxicity(labelled: DataFrame, passes: int = 3, learners: int = 4, max_rows: int = 20_000, seed: int = 7) -> np.ndarray:
+def fit_toxicity(labelled: DataFrame, passes: int = 3, learners: int = 4) -> np.ndarray:
     """Weights learned from the columns id, text and label (0 or 1).
 
-    Learning takes at most ``max_rows`` rows, the first by a hash of their id, dealt to ``learners`` tasks. After
-    each pass the states of the learners that met a coordinate are averaged there. States and weights have 2**20
-    coordinates however many rows there are.
+    The rows are dealt to ``learners`` tasks, each in the order of a hash. After each pass the states of the learners
+    that met a coordinate are averaged there. States and weights have 2**20 coordinates however many rows there are.
     """
-    rows = labelled.where("label in (0, 1)").orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(max_rows)
-    rows = written(rows.repartition(learners, "id"))
+    rows = written(labelled.repartition(learners, "id").sortWithinPartitions(F.xxhash64("id"), "text"))
     spark, z, n = labelled.sparkSession, np.zeros(1 << BITS, np.float32), np.zeros(1 << BITS, np.float32)
     for _ in range(passes):
         state = spark.sparkContext.broadcast((z, n))
@@ -110,16 +108,18 @@ def fit_toxicity(labelled: DataFrame, passes: int = 3, learners: int = 4, max_ro
     return Learner(z, n).weights(slice(None)).astype(np.float32)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.5) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.5, max_rows: int = 20_000) -> DataFrame:
     """Score every whole text for toxicity with weights learned from ``labels`` (columns of the id and toxic).
 
-    Returns doc_id, held_out, score and predicted (1 from ``threshold`` on). Held-out rows are never learned from.
+    Returns doc_id, held_out, score and predicted (1 from ``threshold`` on). Learning takes the rows of at most
+    ``max_rows`` ids, none of them held out; the ids are chosen before any text is read.
     Null and empty texts have the constant only. Rows that repeat an id are each scored; null ids are scored and
     never learned from. Without labels every score is 0.5. Other columns are not read.
     """
     table = docs.select(F.col(doc_id).cast("long").alias("id"), F.lower(F.col(text)).alias("text"))
-    known = labels.select(F.col(doc_id).cast("long").alias("id"), F.col("toxic").cast("int").alias("label")).where(learning_rows())
-    weights = fit_toxicity(table.join(known, "id"))
+    known = labels.select(F.col(doc_id).cast("long").alias("id"), F.col("toxic").cast("int").alias("label"))
+    chosen = F.broadcast(chosen_labels(table, known, max_rows))  # max_rows pairs of numbers at most
+    weights = fit_toxicity(table.join(chosen, "id"))
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def score(parts):

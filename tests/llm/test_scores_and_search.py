@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+from zlib import crc32
 
 import pytest
 
 from gridledger.llm.latent_leaks import find_leaks
 from gridledger.llm.nearest import top_inner_products, whole_vectors
 from gridledger.llm.perspectives import rotate_perspectives
-from gridledger.llm.rules import document_quality, score_quality
+from gridledger.llm.rules import chosen_labels, document_quality, score_quality
 from gridledger.llm.toxicity import document_toxicity, score_toxicity
 from tests.conftest import data_root
 
@@ -21,9 +22,21 @@ def test_held_out_accuracy(spark, score, label, least):
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     rows = score(spark, folder).where("held_out").join(labels, "doc_id").select("predicted", label, "score").collect()
     assert sum(r.predicted == r[label] for r in rows) >= least * len(rows) > 500
+    for value in (0, 1):  # neither label may be had by always answering the other
+        of_value = [r.predicted == value for r in rows if r[label] == value]
+        assert sum(of_value) >= 0.75 * len(of_value) > 0
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_learning_rows_are_chosen_by_id(spark):
+    ids = spark.range(3000).union(spark.range(5))
+    labels = spark.range(1000, 6000).selectExpr("id", "int(id % 3) label")
+    chosen = chosen_labels(ids, labels, max_rows=100).collect()
+    assert len({r.id for r in chosen}) == len(chosen) == 100 and {r.label for r in chosen} == {0, 1}
+    assert all(1000 <= r.id < 3000 and r.label == r.id % 3 and crc32(str(r.id).encode()) % 5 for r in chosen)
+    assert sorted(chosen_labels(ids.repartition(7), labels, max_rows=100).collect()) == sorted(chosen)
+
+
 def test_scores_without_labels(spark, docs, no_docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     for score in (score_quality, score_toxicity):
@@ -54,6 +67,18 @@ def test_top_inner_products_of_a_small_cluster(spark):
     assert {(r.query_id, r.rank, r.vec_id) for r in top_inner_products(copies, copies).collect()} == want
 
 
+def test_top_inner_products_of_repeated_rows(spark):
+    rng = random.Random(6)
+    plain = [(i % 60, [rng.randrange(-9, 9) for _ in range(3)]) for i in range(90)]
+    plain += [(7, [5, 5, 5])] * 31 + [(8, [1, 1, 1])] * 2
+    table = spark.createDataFrame([*plain, (9, [1, 2]), (10, [1])], "vec_id long, vector array<long>")
+    want = []
+    for query, vector in {(i, tuple(v)) for i, v in plain}:
+        scores = sorted((-sum(a * b for a, b in zip(vector, v, strict=True)), i) for i, v in plain if i != query)
+        want += [(query, rank + 1, i, -s) for rank, (s, i) in enumerate(scores[:10])]
+    assert sorted(map(tuple, top_inner_products(table, table, pivots=6, rows_per_part=15).collect())) == sorted(want)
+
+
 def test_leaks(spark, docs, no_docs):
     # made up for the test
     item = "The quiet harbour keeps nine copper lanterns. Each lantern burns until the tide returns. The answer is forty two lamps."
@@ -106,4 +131,8 @@ def test_perspectives(spark):
     assert ann.rendered == "<|system|>Be kind.<|end|><|assistant|>Hi<|end|><|user:Bo|>< |end|><|end|><|assistant|><|end|>"
     assert [ann.rendered[m.start : m.end] for m in ann["mask"]] == ["Hi<|end|>", "<|end|>"]
     long = spark.createDataFrame([(1, i, "ab"[i % 2], "t") for i in range(600)], "conv_id long, turn int, role string, text string")
-    assert rotate_perspectives(long).groupBy("speaker").count().orderBy("speaker").collect() == [("a", 3), ("b", 3)]
+    system = spark.createDataFrame([(1, None, "system", "Be kind.")], long.schema)
+    whole = rotate_perspectives(long.union(system)).orderBy("speaker").collect()
+    assert [(r.speaker, r.rendered.count("<|end|>"), len(r["mask"])) for r in whole] == [("a", 601, 300), ("b", 601, 300)]
+    assert all(r.rendered.startswith("<|system|>Be kind.<|end|>") for r in whole)
+    assert rotate_perspectives(long, rows_per_part=256).groupBy("speaker").count().orderBy("speaker").collect() == [("a", 3), ("b", 3)]
