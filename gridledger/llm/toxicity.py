@@ -84,8 +84,7 @@ def _lesson(state):
                 for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                     learner.learn(numbers[a:b], labels[k])
                     k += 1
-        at = np.flatnonzero(learner.n != state.value[1])
-        yield pa.RecordBatch.from_pydict({"at": at, "z": learner.z[at], "n": learner.n[at]})
+        yield pa.RecordBatch.from_pydict({name: [getattr(learner, name).astype(np.float32).tobytes()] for name in "zn"})
 
     return learn
 
@@ -94,16 +93,19 @@ def fit_toxicity(labelled: DataFrame, passes: int = 3, learners: int = 4) -> np.
     """Weights learned from the columns id, text and label (0 or 1).
 
     The rows are dealt to ``learners`` tasks, each in the order of a hash. After each pass the states of the learners
-    that met a coordinate are averaged there. States and weights have 2**20 coordinates however many rows there are.
+    that met a coordinate are averaged there. A state has 2**20 coordinates (8 MB) however many rows there are, so
+    the driver gets 8 MB from each learner.
     """
     rows = written(labelled.repartition(learners, "id").sortWithinPartitions(F.xxhash64("id"), "text"))
     spark, z, n = labelled.sparkSession, np.zeros(1 << BITS, np.float32), np.zeros(1 << BITS, np.float32)
     for _ in range(passes):
         state = spark.sparkContext.broadcast((z, n))
-        states = rows.mapInArrow(_lesson(state), "at long, z double, n double")
-        mean = states.groupBy("at").agg(F.avg("z").cast("float").alias("z"), F.avg("n").cast("float").alias("n")).toArrow()
-        at = mean["at"].to_numpy()
-        z[at], n[at] = mean["z"].to_numpy(), mean["n"].to_numpy()
+        states = rows.mapInArrow(_lesson(state), "z binary, n binary").toArrow()
+        new_z, new_n = (np.stack([np.frombuffer(x, np.float32) for x in states[name].to_pylist()] or [old]) for name, old in (("z", z), ("n", n)))
+        met = new_n != n
+        times = met.sum(0)
+        z = np.where(times, np.where(met, new_z, 0).sum(0, dtype=np.float64) / np.maximum(times, 1), z).astype(np.float32)
+        n = np.where(times, np.where(met, new_n, 0).sum(0, dtype=np.float64) / np.maximum(times, 1), n).astype(np.float32)
         state.unpersist()
     return Learner(z, n).weights(slice(None)).astype(np.float32)
 
