@@ -58,12 +58,11 @@ def page_summary(outcomes: DataFrame, checked: DataFrame) -> DataFrame:
     )
 
 
-def run_roles(load_runs: DataFrame) -> DataFrame:
+def run_roles(load_runs: DataFrame, summary: DataFrame) -> DataFrame:
     """Each run with its feed and role.
 
-    ``full`` is the feed's latest run with requested mode 'full', ``resume``
-    the next run of the feed by run_id (it resumes the full load),
-    ``incremental`` every later run; earlier runs are ``earlier``.
+    ``full`` is the feed's latest run with requested mode 'full'. If it stopped at a failed page, the feed's next
+    run by run_id resumes it (``resume``). Every later run is ``incremental``; earlier runs are ``earlier``.
     """
     w = Window.partitionBy("feed").orderBy("run_id")
     runs = load_runs.select("run_id", "feed", "requested_mode", "page_length").withColumn(
@@ -72,8 +71,9 @@ def run_roles(load_runs: DataFrame) -> DataFrame:
     last_full = runs.where(F.col("requested_mode") == "full").groupBy("feed").agg(
         F.max("run_id").alias("full_run_id")
     )
+    stopped = summary.where(~F.col("good")).select(F.col("run_id").alias("full_run_id")).distinct()
     resume = (
-        runs.join(last_full, "feed")
+        runs.join(last_full.join(stopped, "full_run_id", "left_semi"), "feed")
         .where(F.col("run_id") > F.col("full_run_id"))
         .groupBy("feed")
         .agg(F.min("run_id").alias("resume_run_id"))
@@ -82,12 +82,11 @@ def run_roles(load_runs: DataFrame) -> DataFrame:
     role = (
         F.when(F.col("run_id") == F.col("full_run_id"), F.lit("full"))
         .when(F.col("run_id") == F.col("resume_run_id"), F.lit("resume"))
-        .when(F.col("run_id") > F.col("resume_run_id"), F.lit("incremental"))
+        .when(F.col("run_id") > F.col("full_run_id"), F.lit("incremental"))
         .otherwise(F.lit("earlier"))
     )
-    load_mode = F.when(
-        (F.col("requested_mode") == "full") | (F.col("_prev_mode") == "full"), F.lit("full")
-    ).otherwise(F.lit("incremental"))
+    follows_full = (F.col("_prev_mode") == "full") & (role != "incremental")
+    load_mode = F.when((F.col("requested_mode") == "full") | follows_full, F.lit("full")).otherwise(F.lit("incremental"))
     return roles.select(
         "run_id",
         "feed",

@@ -67,7 +67,7 @@ class Feed:
 
     @property
     def roles(self) -> DataFrame:
-        return L.run_roles(self.runs)
+        return L.run_roles(self.runs, self.summary)
 
 
 def feed_of(spark: SparkSession, folder: str) -> Feed:
@@ -171,13 +171,13 @@ def backfill_progress(spark: SparkSession, folder: str) -> DataFrame:
     return L.backfill_progress(feed.summary, feed.checked, feed.runs)
 
 
-def _reload_rows(feed: Feed) -> DataFrame:
+def reload_rows(feed: Feed) -> DataFrame:
     return L.latest_by_key(L.full_reload_contributions(feed.checked, feed.summary, feed.roles))
 
 
 def full_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed's forced full reload (full run plus its resume) as a deduplicated raw table."""
-    return _reload_rows(feed_of(spark, folder).parsed_once())
+    return reload_rows(feed_of(spark, folder).parsed_once())
 
 
 def incremental_result(feed: Feed) -> tuple[DataFrame, DataFrame]:
@@ -281,7 +281,7 @@ def feed_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
     received = used.join(summary.select("run_id", "page_offset", "n_records"), ["run_id", "page_offset"]).groupBy(
         "feed"
     ).agg(F.sum("n_records").alias("received"))
-    keys = _reload_rows(feed).groupBy("feed").agg(F.count("*").alias("distinct_keys"))
+    keys = reload_rows(feed).groupBy("feed").agg(F.count("*").alias("distinct_keys"))
     # pages expected from the total, less the good ones among them; no list of offsets is built
     expected = full_runs.join(reported, "feed").where(F.col("reported") > 0).select("feed", "reported", "page_length")
     good = summary.where("good").join(roles.where(F.col("role").isin("full", "resume")).select("run_id", "feed"), "run_id")

@@ -193,12 +193,12 @@ def with_pages(select: str, more: str = "") -> str:
 RELOAD_CTES = """
 runs AS (SELECT run_id, feed, requested_mode, page_length FROM load_runs),
 full_run AS (SELECT feed, max(run_id) AS full_run_id FROM runs WHERE requested_mode = 'full' GROUP BY feed),
-resume_run AS (
-  SELECT r.feed, min(r.run_id) AS resume_run_id FROM runs r JOIN full_run f ON r.feed = f.feed
-  WHERE r.run_id > f.full_run_id GROUP BY r.feed),
 full_stop AS (
   SELECT f.feed, min(CASE WHEN NOT s.good THEN s.page_offset END) AS full_stop
   FROM full_run f LEFT JOIN summary s ON s.run_id = f.full_run_id GROUP BY f.feed),
+resume_run AS (
+  SELECT r.feed, min(r.run_id) AS resume_run_id FROM runs r JOIN full_run f ON r.feed = f.feed
+  JOIN full_stop fs ON fs.feed = r.feed WHERE fs.full_stop IS NOT NULL AND r.run_id > f.full_run_id GROUP BY r.feed),
 reload_pages AS (
   SELECT f.feed, s.run_id, s.page_offset FROM full_run f JOIN full_stop fs ON fs.feed = f.feed
   JOIN summary s ON s.run_id = f.full_run_id

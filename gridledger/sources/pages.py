@@ -115,7 +115,12 @@ def spread_pages(feed_pages: DataFrame) -> DataFrame:
 
 
 def classified_fetches(feed_pages: DataFrame) -> DataFrame:
-    """Every fetch attempt with its parsed body ``doc``, response ``class`` and ``total_reported``."""
+    """Every fetch attempt with its parsed body ``doc``, response ``class`` and ``total_reported``.
+
+    JSON allows a key to repeat in an object; its last value counts. Spark's parser only accepts such text with a
+    session setting, which is made here.
+    """
+    feed_pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = _doc()
     parsed = feed_pages.withColumn("doc", doc)
     return parsed.withColumn("class", response_class(F.col("doc"))).withColumn(
@@ -200,6 +205,20 @@ def explode_records(docs: DataFrame) -> DataFrame:
 RECORD_STRUCT = "struct<" + ",".join(f"{name}:string" for name in RAW_FIELDS) + ">"
 
 
+def plain_number(text: Column, value: Column) -> Column:
+    """A JSON value's ``text``, with numbers written as shortest decimals: no exponent and no ending ``.0``.
+
+    Only numbers sent with an exponent arrive otherwise (1e3 as '1000.0', 1e-7 as '1.0E-7'). Texts of other values
+    stay as they are, and so do numbers of more than 20 whole or 18 decimal places.
+    """
+    decimal = text.try_cast("decimal(38,18)")
+    digits = F.regexp_replace(F.regexp_replace(decimal.cast("string"), r"^(-?)0E-18$", "${1}0"), r"\.?0+$", "")
+    whole = F.when(decimal == F.floor(decimal), F.regexp_replace(decimal.cast("string"), r"(\.0+|E-18)$", "")).otherwise(digits)
+    exact = decimal.cast("double") == text.try_cast("double")
+    other = text.rlike(r"(\.0|E-?[0-9]+)$") & (F.schema_of_variant(value) == "DOUBLE") & exact
+    return F.when(other, whole).otherwise(text)
+
+
 def record_fields(rec: Column) -> list[Column]:
     """The seven required fields of a record element as text, exactly as sent.
 
@@ -209,7 +228,7 @@ def record_fields(rec: Column) -> list[Column]:
     converted to a struct of the seven fields in one step.
     """
     as_struct = F.try_variant_get(rec, "$", RECORD_STRUCT)
-    return [as_struct[name].alias(name) for name in RAW_FIELDS]
+    return [plain_number(as_struct[name], F.try_variant_get(rec, f"$.{name}", "variant")).alias(name) for name in RAW_FIELDS]
 
 
 def page_records(feed_pages: DataFrame) -> DataFrame:
@@ -226,5 +245,5 @@ def record_extra_fields(feed_pages: DataFrame) -> DataFrame:
     extra = F.map_filter(as_map, lambda k, v: ~F.array_contains(required, k))
     exploded = rows.select(*RECORD_KEY, F.explode(extra).alias("key", "val"))
     return exploded.select(
-        *RECORD_KEY, "key", F.col("val").cast("string").alias("value")
+        *RECORD_KEY, "key", plain_number(F.col("val").cast("string"), F.col("val")).alias("value")
     )
