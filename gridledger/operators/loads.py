@@ -294,3 +294,62 @@ def records_before_stop(checked: DataFrame, summary: DataFrame, stops: DataFrame
         stops.select("run_id", "stop_offset"), "run_id", "left"
     )
     return rows.where(F.col("stop_offset").isNull() | (F.col("page_offset") < F.col("stop_offset")))
+
+
+STATE = "feed string, full_extract_completed boolean, next_offset bigint, watermark date, read_so_far date"
+
+
+def decide(runs: DataFrame, states: DataFrame, summary: DataFrame) -> DataFrame:
+    """What one run of each feed has to load, how it ends, and the state it leaves (the columns of STATE).
+
+    ``auto`` runs are incremental once a full load has completed and left a watermark; until then they resume the
+    full load at its next offset. Forced runs start at offset 0. A run reads upwards to its first page that failed;
+    an incremental run also ends, without fault, at a page whose newest valid day is before the watermark.
+
+    ``end_offset`` is that page, null if the run read all. A full load that fails at a page leaves that offset for
+    the next run. ``read_so_far`` is the newest day of a full load in progress. Authentication failures, failed
+    incremental runs and full loads without a valid record leave the state as it was.
+    """
+    auto, completed = F.col("requested_mode") == "auto", F.coalesce("full_extract_completed", F.lit(False))
+    incremental = auto & completed & F.col("watermark").isNotNull()
+    begun = runs.select("run_id", "feed", "requested_mode").join(states, "feed", "left").select(
+        "run_id", "feed", completed.alias("completed"), "next_offset", "watermark", "read_so_far",
+        F.when(incremental, F.lit("incremental")).otherwise(F.lit("full")).alias("mode"),
+        F.when(auto & ~completed, F.coalesce("next_offset", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("start_offset"),
+    )
+    pages = begun.join(summary.select(*PAGE_KEY, "good", "final_status", "n_valid", "newest"), "run_id").where("page_offset >= start_offset")
+    known_days = (F.col("mode") == "incremental") & (F.col("newest") < F.col("watermark"))
+    ends = pages.where(~F.col("good") | known_days).groupBy("run_id").agg(F.min(F.struct("page_offset", "good", "final_status")).alias("end"))
+    counted = (
+        pages.join(ends, "run_id", "left").where("end is null or page_offset < end.page_offset")
+        .groupBy("run_id").agg(F.sum("n_valid").alias("valid"), F.max("newest").alias("newest"))
+    )
+    out = begun.join(ends, "run_id", "left").join(counted, "run_id", "left")
+    full = F.col("mode") == "full"
+    status = (
+        F.when(F.col("end.final_status").isin(401, 403) & ~F.col("end.good"), F.lit("auth_failed"))
+        .when(~F.col("end.good"), F.lit("page_failed"))
+        .when(full & (F.col("start_offset") == 0) & (F.coalesce("valid", F.lit(0)) == 0), F.lit("no_valid_rows"))
+        .otherwise(F.lit("completed"))
+    )
+    out = out.withColumn("status", status)
+    # a resumed load has also read what the runs before it did; an incremental run never goes back
+    newest = F.greatest("newest", F.when(full, F.when(F.col("start_offset") > 0, F.col("read_so_far"))).otherwise(F.col("watermark")))
+    done, stopped = F.col("status") == "completed", full & (F.col("status") == "page_failed")
+
+    def after(on_done: Column, on_stop: Column, name: str) -> Column:
+        return F.when(done, on_done).when(stopped, on_stop).otherwise(F.col(name))
+
+    return out.select(
+        "run_id",
+        "feed",
+        "mode",
+        "start_offset",
+        F.col("end.page_offset").alias("end_offset"),
+        "status",
+        after(F.lit(True), F.lit(False), "completed").alias("full_extract_completed"),
+        after(F.lit(None), F.col("end.page_offset"), "next_offset").cast("bigint").alias("next_offset"),
+        after(newest, F.col("watermark"), "watermark").alias("watermark"),
+        after(F.lit(None), newest, "read_so_far").cast("date").alias("read_so_far"),
+        F.col("watermark").alias("cutoff"),
+    )

@@ -1,6 +1,6 @@
-"""The live paged feed as a Spark data source: one input partition per page offset.
+"""The live paged feed as a Spark data source.
 
-Pages are fetched on executors, in parallel, with retries for server errors,
+Pages are fetched on executors, several offsets to a task, with retries for server errors,
 HTTP 429 and network failures (linear backoff); authentication errors are
 not retried. Every attempt becomes one row shaped like ``feed_pages``, so a
 failed page comes back as data, never as a task failure, and the load can
@@ -70,9 +70,11 @@ def _resolve(name: str | None):
 
 
 class PagePartition(InputPartition):
-    def __init__(self, offset: int):
-        super().__init__(offset)
-        self.offset = offset
+    """The offsets that one task fetches, one after another."""
+
+    def __init__(self, offsets: range):
+        super().__init__(offsets)
+        self.offsets = offsets
 
 
 class FeedReader(DataSourceReader):
@@ -84,26 +86,33 @@ class FeedReader(DataSourceReader):
         self.start = int(self.options.get("start_offset", 0))
 
     def partitions(self) -> list[InputPartition]:
-        return [PagePartition(o) for o in range(self.start, self.total, self.length)]
+        tasks = int(self.options.get("tasks", 1))
+        offsets = range(self.start, self.total, self.length)
+        return [PagePartition(offsets[i::tasks]) for i in range(min(tasks, len(offsets)))]
 
     def read(self, partition: PagePartition) -> Iterator[tuple]:
-        fetch = _resolve(self.options.get("fetcher"))
-        retries = int(self.options.get("max_retries", MAX_RETRIES))
-        backoff = float(self.options.get("backoff_seconds", BACKOFF_SECONDS))
-        page = partition.offset // self.length
-        for attempt in range(1, retries + 2):
-            status, body = fetch(partition.offset, self.length, self.options)
-            fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            fetch_id = (self.run_id << 20) + page * 8 + attempt
-            yield (fetch_id, self.run_id, partition.offset, self.length, attempt, fetched_at, status, body)
-            retryable = status is None or 500 <= status <= 599 or status in RETRY_STATUSES
-            if not retryable or attempt > retries:
-                return
-            time.sleep(backoff * attempt)
+        for offset in partition.offsets:
+            for attempt, fetched_at, status, body in attempts(offset, self.length, self.options):
+                # 2^33 pages of a run, up to 8 attempts each
+                fetch_id = (self.run_id << 36) + offset // self.length * 8 + attempt - 1
+                yield (fetch_id, self.run_id, offset, self.length, attempt, fetched_at, status, body)
+
+
+def attempts(offset: int, length: int, options: dict) -> Iterator[tuple]:
+    """Fetch a page until it arrives, fails for good, or has failed too often (at most 8 attempts)."""
+    fetch = _resolve(options.get("fetcher"))
+    retries = min(7, int(options.get("max_retries", MAX_RETRIES)))
+    for attempt in range(1, retries + 2):
+        status, body = fetch(offset, length, options)
+        yield attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), status, body
+        retryable = status is None or 500 <= status <= 599 or status in RETRY_STATUSES
+        if not retryable or attempt > retries:
+            return
+        time.sleep(float(options.get("backoff_seconds", BACKOFF_SECONDS)) * attempt)
 
 
 class FeedDataSource(DataSource):
-    """``spark.read.format("outage_feed")`` with options url, run_id, page_length, total."""
+    """``spark.read.format("outage_feed")`` with options url, run_id, page_length, total, tasks."""
 
     @classmethod
     def name(cls) -> str:
@@ -134,9 +143,16 @@ def fetch_pages(spark, run_id: int, page_length: int, total: int, start_offset:
     return reader.load()
 
 
-def total_rows(status: int | None, body: str | None) -> int:
-    """The feed's row total from a one-row probe response; raises when it is not an integer."""
+class FeedUnavailable(RuntimeError):
+    """The feed did not say how many rows it has."""
+
+
+def total_rows(**options) -> int:
+    """Ask the feed for its number of rows, with a page of one row."""
+    *_, (_, _, status, body) = attempts(0, 1, {name: str(value) for name, value in options.items()})
     if status != 200 or body is None:
-        raise RuntimeError(f"feed total request failed with status {status}")
-    total = json.loads(body).get("response", {}).get("total", 0)
-    return int(total)
+        raise FeedUnavailable(f"the request for the total ended with status {status}")
+    try:
+        return int(json.loads(body)["response"]["total"])
+    except (ValueError, KeyError, TypeError) as exc:
+        raise FeedUnavailable("the feed's total is missing or no whole number") from exc

@@ -8,6 +8,7 @@ import json
 import pytest
 
 from gridledger.plans.feed import Feed, incremental_result, reload_rows
+from gridledger.plans.loading import FeedLoads
 from gridledger.schemas import FEED_PAGES_SCHEMA
 from gridledger.sources import pages as P
 
@@ -56,3 +57,56 @@ def test_a_full_run_that_stopped_is_resumed(spark, status):
     second = [page(2, 2, [record("2026-01-03", "2")]), page(2, 4, [record("2026-01-01", "2")])]
     north = feed(spark, first + second, ["full", "auto"])
     assert {r.period: r.outage for r in reload_rows(north).collect()} == {"2026-01-04": "1", "2026-01-03": "2", "2026-01-01": "2"}
+
+
+def loads_of(spark, folder, pages, modes):
+    """Run made-up runs one after another; their log rows and the feed's store."""
+    north, store, log = feed(spark, pages, modes).parsed_once(), FeedLoads(spark, folder, "north"), []
+    for run, mode in enumerate(modes, 1):
+        log.append(store.run(run, mode, lambda start, watermark: north))
+    return store, log
+
+
+def outages(table):
+    return {r.period: r.outage for r in table.collect()}
+
+
+def test_loads_go_on_from_the_state_that_the_last_one_left(spark, scratch_dir):
+    day = lambda n: f"2026-01-{n:02d}"
+    pages = [
+        page(1, 0, [record(day(9), "1"), record(" ", "1")]), page(1, 2, "", 503), page(1, 4, [record(day(5), "1")]),  # stops at 2
+        page(2, 2, "", 401),  # stores nothing
+        page(3, 2, [record(day(7), "3")]), page(3, 4, [record(day(5), "3")]),  # resumes and completes
+        page(4, 0, [record(day(10), "4"), record(day(8), "4")]), page(4, 2, [record(day(8), "4")]), page(4, 4, [record(day(1), "4")]),  # day 9 is known
+        page(5, 0, [record(day(12), "5")]), page(5, 2, "", 500),
+        page(6, 0, "", 403),
+        page(7, 0, [record("", "7")]),
+        page(8, 0, [record(day(11), "8"), record("someday", "8")]),
+    ]
+    store, log = loads_of(spark, scratch_dir, pages, ["full", "auto", "auto", "auto", "auto", "full", "full", "auto"])
+    seen = [(r["mode"], r["start_offset"], r["status"], r["full_extract_completed"], r["next_offset"], r["watermark"] and r["watermark"].day) for r in log]
+    assert seen == [
+        ("full", 0, "page_failed", False, 2, None),
+        ("full", 2, "auth_failed", False, 2, None),
+        ("full", 2, "completed", True, None, 9),
+        ("incremental", 0, "completed", True, None, 10),
+        ("incremental", 0, "page_failed", True, None, 10),
+        ("full", 0, "auth_failed", True, None, 10),
+        ("full", 0, "no_valid_rows", True, None, 10),
+        ("incremental", 0, "completed", True, None, 11),
+    ]
+    assert outages(store.raw.read()) == {day(9): "1", day(7): "3", day(5): "3", day(10): "4", day(12): "5", day(11): "8"}
+    assert {(r.run_id, r.period) for r in store.rejects().collect()} == {(1, " "), (7, ""), (8, "someday")}
+    assert store.run_log().count() == 8
+
+
+def test_readers_see_the_old_table_until_a_full_load_completes(spark, scratch_dir):
+    pages = [page(1, 0, [record("2026-01-01", "1")]), page(2, 0, [record("2026-01-02", "2")]), page(2, 2, "", 500), page(3, 2, [record("2026-01-01", "3")])]
+    north, store = feed(spark, pages, ["full", "full", "auto"]).parsed_once(), FeedLoads(spark, scratch_dir, "north")
+    read = lambda start, watermark: north
+    store.run(1, "full", read)
+    store.run(2, "full", read)
+    assert outages(store.raw.read()) == {"2026-01-01": "1"}
+    store.run(3, "auto", read)
+    assert outages(store.raw.read()) == {"2026-01-02": "2", "2026-01-01": "3"}
+    assert {(r.load_id, r.period, r.change) for r in store.raw.changes().collect()} == {(1, "2026-01-01", "added"), (3, "2026-01-01", "revised"), (3, "2026-01-02", "added")}
