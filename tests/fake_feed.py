@@ -16,9 +16,9 @@ def fetch(offset, length, options):
         pass
     if length > 1 and offset == int(options.get("broken", -1)):
         return int(options["status"]) or None, "down"
-    days, newest = int(options["days"]), NEWEST + dt.timedelta(int(options.get("late", 0)))
+    days, newest = options["days"], NEWEST + dt.timedelta(int(options.get("late", 0)))
     rows = [
         {"period": (newest - dt.timedelta(i)).isoformat(), "facility": 9, "facilityName": "Alder Reach", "generator": "1", "capacity": 100, "outage": i, "percentOutage": i}
-        for i in range(offset, min(days, offset + length))
+        for i in range(offset, min(int(days) if days.isdigit() else 0, offset + length))
     ]
-    return 200, json.dumps({"response": {"total": str(days), "data": rows}})
+    return 200, json.dumps({"response": {"total": days, "data": rows}})
