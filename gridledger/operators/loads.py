@@ -201,36 +201,30 @@ INCREMENTAL_PLAN_SCHEMA = T.StructType(
 def _plan_incremental_runs(pages: pd.DataFrame) -> pd.DataFrame:
     """Fold one feed's incremental runs in run order, carrying the watermark.
 
-    Input rows: one per landed page of the feed's incremental runs (plus one
-    row per run without pages), with the feed's starting watermark. A run
+    Input rows: the pages of the feed's incremental runs that can end a scan
+    (plus one row per run without pages), with the newest day read before and
+    with each, and the feed's starting watermark. A run
     scans pages in offset order and ends at its first page that failed, or
     whose newest valid day is before the cutoff (that stop page adds nothing).
     Only a complete run moves the watermark, to the newest day now stored.
     """
     feed = pages["feed"].iloc[0]
-    watermark = pages["start_watermark"].iloc[0]
-    newest_stored = watermark
+    watermark = newest_stored = pages["start_watermark"].iloc[0]
     out = []
     for run_id, run_pages in pages.sort_values(["run_id", "page_offset"]).groupby("run_id", sort=True):
-        cutoff = watermark
-        scan_end = None
-        stop_is_good = None
-        newest_added = None
+        cutoff, scan_end, stop_is_good, read = watermark, None, None, None
         for row in run_pages.itertuples(index=False):
             if pd.isna(row.page_offset):
                 continue
-            if not row.good:
-                scan_end, stop_is_good = int(row.page_offset), False
+            read = row.read_before
+            known = not pd.isna(row.newest) and cutoff is not None and row.newest < cutoff
+            if not row.good or known:
+                scan_end, stop_is_good = int(row.page_offset), bool(row.good)
                 break
-            newest = None if pd.isna(row.newest) else row.newest
-            if newest is not None and cutoff is not None and newest < cutoff:
-                scan_end, stop_is_good = int(row.page_offset), True
-                break
-            if newest is not None and (cutoff is None or newest >= cutoff):
-                newest_added = newest if newest_added is None else max(newest_added, newest)
+            read = row.read_with
         complete = stop_is_good is not False
-        if newest_added is not None:
-            newest_stored = newest_added if newest_stored is None else max(newest_stored, newest_added)
+        if read is not None and not pd.isna(read) and (cutoff is None or read >= cutoff):
+            newest_stored = read if newest_stored is None else max(newest_stored, read)
         if complete:
             watermark = newest_stored
         out.append((feed, int(run_id), cutoff, scan_end, stop_is_good, complete, watermark))
@@ -241,12 +235,19 @@ def incremental_plan(summary: DataFrame, roles: DataFrame, start: DataFrame) ->
     """Per incremental run: its cutoff, where its scan ended and whether it completed.
 
     ``start`` gives each feed's watermark after its full reload
-    (``feed, start_watermark``).
+    (``feed, start_watermark``). Whatever the cutoff, a scan can only end at a
+    failed page or at one that is older than all before it. So a feed's fold
+    gets no more rows than there are days and failed pages in its runs.
     """
     inc_runs = roles.where(F.col("role") == "incremental").select("feed", "run_id")
-    pages = inc_runs.join(
-        summary.select("run_id", "page_offset", "good", "newest"), "run_id", "left"
-    ).join(start, "feed", "left")
+    order = Window.partitionBy("run_id").orderBy("page_offset")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    steps = summary.select(
+        "run_id", "page_offset", "good", "newest", F.min("newest").over(before).alias("_oldest"), F.max("newest").over(before).alias("read_before"),
+        F.max("newest").over(order).alias("read_with"), F.lead("page_offset").over(order).isNull().alias("_last"),
+    )
+    steps = steps.where(~F.col("good") | F.col("_last") | (F.col("newest").isNotNull() & (F.col("_oldest").isNull() | (F.col("newest") < F.col("_oldest")))))
+    pages = inc_runs.join(steps, "run_id", "left").join(start, "feed", "left")
     return pages.groupBy("feed").applyInPandas(_plan_incremental_runs, INCREMENTAL_PLAN_SCHEMA)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.parse import parse_iso_day
 from gridledger.operators import loads as L
-from gridledger.operators.dedup import keep_last
 from gridledger.operators.model import facility_conflicts as _facility_conflicts
 from gridledger.operators.model import generator_conflicts as _generator_conflicts
 from gridledger.operators.model import trimmed_identity
@@ -175,29 +174,18 @@ def reload_rows(feed: Feed) -> DataFrame:
     return L.latest_by_key(L.full_reload_contributions(feed.checked, feed.summary, feed.roles))
 
 
-def full_reload(spark: SparkSession, folder: str) -> DataFrame:
-    """Each feed's forced full reload (full run plus its resume) as a deduplicated raw table."""
-    return reload_rows(feed_of(spark, folder).parsed_once())
+def incremental_parts(feed: Feed, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(records that the incremental runs merge into the reloaded rows ``stored``, plan of each run)."""
+    plan = L.incremental_plan(feed.summary, feed.roles, L.start_watermarks(stored))
+    return L.incremental_contributions(feed.checked, plan), plan
 
 
 def incremental_result(feed: Feed) -> tuple[DataFrame, DataFrame]:
     """(final raw rows after every incremental run, per-run plan with cutoffs and scan ends)."""
-    checked = feed.checked
-    summary = feed.summary
-    roles = feed.roles
-    reload_contrib = L.full_reload_contributions(checked, summary, roles)
-    reload_rows = L.latest_by_key(reload_contrib)
-    plan = L.incremental_plan(summary, roles, L.start_watermarks(reload_rows))
-    inc_contrib = L.incremental_contributions(checked, plan)
+    reloaded = L.full_reload_contributions(feed.checked, feed.summary, feed.roles)
+    new, plan = incremental_parts(feed, L.latest_by_key(reloaded))
     cols = ["feed", *RAW_FIELDS, "run_id", "page_offset", "position"]
-    merged = L.latest_by_key(reload_contrib.select(*cols).unionByName(inc_contrib.select(*cols)))
-    return merged, plan
-
-
-def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw rows after the full reload and every later incremental run of each feed."""
-    merged, _ = incremental_result(feed_of(spark, folder).parsed_once())
-    return merged
+    return L.latest_by_key(reloaded.select(*cols).unionByName(new.select(*cols))), plan
 
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,29 +334,22 @@ def ignored_revisions(spark: SparkSession, folder: str, cutoff: str | None = Non
     return kept.select(*P.RECORD_KEY, "period", "facility", "generator", "outage", "period_date")
 
 
-def upsert_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored raw table with newly received records merged in; newer records replace older ones."""
+def received_sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(stored, new) valid rows with their ``source`` and arrival (newer, load, part, place).
+
+    Stored rows are the deduplicated raw landing, new ones the records of all automatic runs. Every stored row
+    arrived before every new one.
+    """
+    text = [F.col(c).cast("string").alias(c) for c in RAW_FIELDS]
     stored = dedup_raw(spark, folder).select(
-        *[F.col(c).cast("string").alias(c) for c in RAW_FIELDS],
-        F.lit("stored").alias("source"),
-        F.lit(0).alias("_src"),
-        F.col("load_id").alias("_a"),
-        F.col("seq").alias("_b"),
-        F.lit(0).cast("bigint").alias("_c"),
+        *text, F.lit("stored").alias("source"), F.lit(0).alias("newer"), F.col("load_id").alias("load"), F.col("seq").alias("part"), F.lit(0).cast("bigint").alias("place")
     )
     feed = feed_of(spark, folder)
-    auto_runs = feed.runs.where(F.col("requested_mode") == "auto").select("run_id")
-    new = feed.records.where(present_fields()).join(auto_runs, "run_id").select(
-        *[F.col(c).cast("string").alias(c) for c in RAW_FIELDS],
-        F.lit("new").alias("source"),
-        F.lit(1).alias("_src"),
-        F.col("run_id").alias("_a"),
-        F.col("page_offset").alias("_b"),
-        F.col("position").cast("bigint").alias("_c"),
+    automatic = feed.runs.where("requested_mode = 'auto'").select("run_id")
+    new = feed.records.where(present_fields()).join(automatic, "run_id").select(
+        *text, F.lit("new").alias("source"), F.lit(1).alias("newer"), F.col("run_id").alias("load"), F.col("page_offset").alias("part"), F.col("position").cast("bigint").alias("place")
     )
-    order = [F.col("_src").desc(), F.col("_a").desc(), F.col("_b").desc(), F.col("_c").desc()]
-    kept = keep_last(stored.unionByName(new), list(RAW_KEY), order)
-    return kept.select(*RAW_FIELDS, "source")
+    return stored, new
 
 
 def current_load_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,32 +1,26 @@
-"""End-to-end jobs: model build, resumable full reload, history replay and feed refresh.
+"""End-to-end jobs: model build, full and incremental loads, history replay and feed refresh.
 
-Jobs write versioned folders under a deployment root and commit by appending
-to the run log. Driver-side work is limited to reading one state row per
-feed, the list of feeds and runs, and small check reports.
+Loads write to a stored raw table by month, and a load's row in the run log comes last. Driver-side work is
+limited to one state row per feed, the list of runs, and small check reports.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.functions.parse import parse_day
 from gridledger.operators import loads as L
-from gridledger.operators.dedup import keep_last
+from gridledger.operators.changes import changes_by_load
 from gridledger.operators.model import ModelCheckError
-from gridledger.plans.feed import (
-    Feed,
-    current_load_state,
-    feed_of,
-    incremental_result,
-    load_summary,
-    resolve_cutoff,
-)
-from gridledger.plans.model import dedup_raw, model_of
-from gridledger.plans.storage import Deployment, check_model, read_raw, write_model, write_raw
+from gridledger.plans.feed import Feed, feed_of, incremental_parts, received_sides
+from gridledger.plans.loading import ARRIVAL, STORED, FeedLoads, saved_states
+from gridledger.plans.model import dedup_raw, landing, model_of
+from gridledger.plans.raw_store import RawStore, append_changes
+from gridledger.plans.storage import Deployment, check_model, write_model, write_raw
 from gridledger.schemas import OUTAGE_COLUMNS, RAW_FIELDS, RAW_KEY
-from gridledger.session import work_dir
-from gridledger.sources.pages import PAGE_KEY
+from gridledger.session import checkpoint_dir, work_dir
 from gridledger.sources.tables import read_table
 
 RELOAD_COLUMNS = list(L.RELOAD_COLUMNS)
@@ -35,256 +29,170 @@ RELOAD_COLUMNS = list(L.RELOAD_COLUMNS)
 def run_model_build(spark: SparkSession, raw: DataFrame, deploy: Deployment, feed: str = "all") -> dict:
     """Check, then write the three model tables to a new folder and record it; returns the counts.
 
-    Nothing is written when a check fails: :class:`ModelCheckError` carries
-    the whole report (null counts and conflicting ids).
+    Nothing is written when a check fails: :class:`ModelCheckError` carries the report (null counts and
+    conflicting ids).
     """
     check_model(raw)
     model_dir = deploy.new_dir("model")
     write_model(model_of(raw), model_dir)
-    counts = {
-        "raw_rows": raw.count(),
-        "facilities_rows": spark.read.parquet(f"{model_dir}/facilities.parquet").count(),
-        "generators_rows": spark.read.parquet(f"{model_dir}/generators.parquet").count(),
-        "outages_rows": spark.read.parquet(f"{model_dir}/outages.parquet").count(),
-    }
+    counts = {f"{name}_rows": spark.read.parquet(f"{model_dir}/{name}.parquet").count() for name in ("facilities", "generators", "outages")}
     deploy.append_run(feed=feed, mode="model", status="built", model_dir=model_dir)
-    return {**counts, "model_dir": model_dir}
+    return {"raw_rows": raw.count(), **counts, "model_dir": model_dir}
 
 
 def build_model(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the model from the raw landing into a new folder; returns the written outages table.
 
-    The checks run first: a failing build leaves no folder and no run-log row.
+    The landing is deduplicated once, into the checkpoint folder, and checked there. A failing build leaves no
+    table and no run-log row.
     """
-    raw = dedup_raw(spark, folder)
-    check_model(raw)
+    checkpoint_dir(spark)
+    raw = dedup_raw(spark, folder).checkpoint()
     deploy = Deployment(spark, work_dir(spark, "build_model"))
+    summary = run_model_build(spark, raw, deploy)
     raw_dir = deploy.new_dir("raw")
     write_raw(raw, raw_dir)
     deploy.append_run(feed="all", mode="dedup", status="completed", raw_dir=raw_dir)
-    summary = run_model_build(spark, read_raw(spark, raw_dir), deploy)
     return spark.read.parquet(f"{summary['model_dir']}/outages.parquet").select(*OUTAGE_COLUMNS)
 
 
-def _contributions_of(feed: Feed, run_id: int, start_offset: int, feed_name: str) -> tuple[DataFrame, int | None]:
-    """Valid records of one run's pages from ``start_offset`` up to its first failed page."""
-    summary = feed.summary.where(F.col("run_id") == run_id)
-    stop_row = summary.where((F.col("page_offset") >= start_offset) & ~F.col("good")).agg(
-        F.min("page_offset")
-    ).collect()[0][0]
-    pages = summary.where(
-        F.col("good")
-        & (F.col("page_offset") >= start_offset)
-        & (F.lit(stop_row).isNull() | (F.col("page_offset") < F.lit(stop_row)))
-    ).select(*PAGE_KEY)
-    rows = feed.checked.where(F.col("valid")).join(pages, list(PAGE_KEY)).withColumn("feed", F.lit(feed_name))
-    return rows.select("feed", *RAW_FIELDS, "run_id", "page_offset", "position"), stop_row
-
-
-def run_backfill(spark: SparkSession, feed: Feed, deploy: Deployment, feed_name: str, run_id: int) -> dict:
-    """One run of a resumable full load.
-
-    Resumes from the saved next offset (0 when the last full load completed
-    or none ran), keeps the rows already landed in the backfill folder, adds
-    this run's pages up to its first failed page and saves the result as a
-    new backfill version. Only when no page failed does the raw table switch
-    to the result; the switch is the run-log row, appended last.
-    """
-    state = deploy.state(feed_name)
-    resuming = not state["full_extract_completed"] and state["next_offset"] not in (None, 0)
-    start = int(state["next_offset"]) if resuming else 0
-    previous = deploy.current(feed_name, "backfill_dir") if resuming else None
-    new_rows, stop = _contributions_of(feed, run_id, start, feed_name)
-    cols = ["feed", *RAW_FIELDS, "run_id", "page_offset", "position"]
-    merged = new_rows if previous is None else spark.read.parquet(previous).select(*cols).unionByName(new_rows)
-    kept = keep_last(merged, ["feed", *RAW_KEY], L.arrival_order())
-    backfill_dir = deploy.new_dir("backfill")
-    kept.write.mode("overwrite").parquet(backfill_dir)
-    complete = stop is None
-    raw_dir = None
-    newest = None
-    if complete:
-        raw_dir = deploy.new_dir("raw")
-        final = spark.read.parquet(backfill_dir)
-        write_raw(final.select(*RELOAD_COLUMNS), raw_dir)
-        day = final.agg(F.max(parse_day("period"))).collect()[0][0]
-        newest = day.isoformat() if day else None
-    deploy.append_run(
-        run_id=run_id,
-        feed=feed_name,
-        mode="full",
-        status="completed" if complete else "stopped",
-        start_offset=start,
-        full_extract_completed=complete,
-        next_offset=None if complete else stop,
-        last_successful_period=newest,
-        backfill_dir=backfill_dir,
-        raw_dir=raw_dir,
+def all_feeds_store(spark: SparkSession, root: str) -> RawStore:
+    """The raw tables of all feeds as one stored table; what loads change is not logged."""
+    return RawStore(spark, f"{root}/raw", f"feed string, {STORED}", ("feed", *RAW_KEY), ARRIVAL, logged=False)
+
+
+def _finish(feed: Feed, scanned: DataFrame, runs: DataFrame, root: str) -> None:
+    """Quarantine the records that a load can't use, then append one run-log row for each run."""
+    rejects = feed.checked.join(scanned, ["run_id", "page_offset"]).where(~F.col("valid") | (F.col("dated_only") & F.col("period_date").isNull()))
+    rejects.drop("dated_only").write.mode("append").parquet(f"{root}/rejects")
+    runs.withColumn("logged_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{root}/run_log")
+
+
+def _reload(spark: SparkSession, feed: Feed, root: str) -> RawStore:
+    store, roles = all_feeds_store(spark, root), feed.roles
+    pages = L.full_load_pages(feed.summary, roles)
+    store.replace(L.full_reload_contributions(feed.checked, feed.summary, roles), 0)
+    done = L.start_watermarks(store.read()).withColumnRenamed("start_watermark", "watermark")
+    runs = roles.where("role in ('full', 'resume')").join(done, "feed", "left").select(
+        "run_id", "feed", F.lit("full").alias("mode"), F.lit(True).alias("complete"), F.lit(None).cast("bigint").alias("next_offset"), "watermark"
     )
-    return {"complete": complete, "next_offset": stop, "raw_dir": raw_dir}
+    _finish(feed, pages.select("run_id", "page_offset", F.lit(False).alias("dated_only")), runs, root)
+    return store
 
 
-def restart_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Run each feed's forced full reload as it happened (stopping at its failed page), then resume it.
+def full_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed's forced full reload (full run plus its resume) as a new, deduplicated stored table."""
+    store = _reload(spark, feed_of(spark, folder).parsed_once(), work_dir(spark, "full_reload"))
+    return store.read().select(*RELOAD_COLUMNS)
+
+
+def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed's incremental runs merged into its full reload; only months with new rows are written again."""
+    feed, root = feed_of(spark, folder).parsed_once(), work_dir(spark, "incremental_load")
+    store = _reload(spark, feed, root)
+    rows, plan = incremental_parts(feed, store.read())
+    store.upsert(rows, 1)
+    scanned = feed.summary.join(plan, "run_id").where("good and (scan_end is null or page_offset < scan_end)")
+    runs = plan.select("run_id", "feed", F.lit("incremental").alias("mode"), "complete", F.lit(None).cast("bigint").alias("next_offset"), F.col("watermark_after").alias("watermark"))
+    _finish(feed, scanned.select("run_id", "page_offset", F.lit(True).alias("dated_only")), runs, root)
+    return store.read().select(*RELOAD_COLUMNS)
+
 
-    The result is read from the raw folder the run log switched to, and
-    equals the uninterrupted full reload.
+def upsert_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored raw table with the records of all automatic runs merged in; newer records replace older ones.
+
+    Only months that the new records touch are written again. ``source`` tells stored from new rows.
     """
-    feed = feed_of(spark, folder)
-    deploy = Deployment(spark, work_dir(spark, "restart_interrupted_load"))
-    roles = feed.roles.where(F.col("role").isin("full", "resume")).select("feed", "run_id", "role").collect()
-    by_feed: dict[str, list[tuple[str, int]]] = {}
-    for r in roles:
-        by_feed.setdefault(r["feed"], []).append((r["role"], r["run_id"]))
-    outputs = []
-    for feed_name, runs in sorted(by_feed.items()):
-        for _, run_id in sorted(runs, key=lambda x: (x[0] != "full", x[1])):
-            result = run_backfill(spark, feed, deploy, feed_name, run_id)
-            if result["complete"]:
-                break
-        raw_dir = deploy.current(feed_name, "raw_dir")
-        if raw_dir:
-            outputs.append(read_raw(spark, raw_dir).select(*RELOAD_COLUMNS))
-    if not outputs:
-        return spark.createDataFrame([], L.latest_by_key(feed.checked.limit(0).withColumn("feed", F.lit(""))).schema)
-    out = outputs[0]
-    for o in outputs[1:]:
-        out = out.unionByName(o)
+    schema = ", ".join(f"{c} string" for c in RAW_FIELDS) + ", source string, newer int, load bigint, part bigint, place bigint"
+    stored, new = received_sides(spark, folder)
+    checkpoint_dir(spark)
+    store = RawStore(spark, work_dir(spark, "upsert_raw"), schema, RAW_KEY, ("newer", "load", "part", "place"), logged=False)
+    store.replace(stored, 0)
+    store.upsert(new.checkpoint(), 1)
+    return store.read().select(*RAW_FIELDS, "source")
+
+
+def load_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What every load in the raw landing added or revised, from the log that this job keeps."""
+    log = f"{work_dir(spark, 'load_changes')}/changes"
+    changes = changes_by_load(landing(spark, folder))
+    append_changes(changes, log)
+    return spark.read.schema(changes.schema).parquet(log).select(*changes.columns)
+
+
+def _taken_over(spark: SparkSession, folder: str, root: str) -> dict[str, FeedLoads]:
+    """A store for each feed with landed pages, holding the raw rows and the state that earlier loads left."""
+    runs = read_table(spark, folder, "load_runs").select("run_id", "feed")
+    stored = dedup_raw(spark, folder).withColumnRenamed("load_id", "run_id").join(runs, "run_id")
+    checkpoint_dir(spark)
+    stored = stored.select("feed", *RAW_FIELDS, "run_id", F.lit(0).cast("bigint").alias("page_offset"), F.col("seq").alias("position")).checkpoint()
+    states = saved_states(spark, folder).checkpoint()
+    landed = read_table(spark, folder, "feed_pages").select("run_id").distinct().join(runs, "run_id").select("feed").distinct()
+    out = {}
+    for (name,) in landed.orderBy("feed").collect():
+        out[name] = FeedLoads(spark, f"{root}/feed={len(out)}", name)
+        out[name].start_from(stored.where(F.col("feed") == name), states.where(F.col("feed") == name))
     return out
 
 
-def replay_feed_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay every landed run of each feed in order to the final raw table, watermark and run log.
+def _landed_runs(feed: Feed, name: str) -> list:
+    runs = feed.runs.where(F.col("feed") == name).join(feed.summary.select("run_id").distinct(), "run_id", "left_semi")
+    return runs.select("run_id", "requested_mode").orderBy("run_id").collect()
+
 
-    The raw result is the keep-last of every run's contributions (one
-    aggregation), the per-run cutoffs and completion come from the watermark
-    fold, and one run-log row per run is written; the log is returned.
+def restart_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Run each feed's forced full load to where it stopped, then the runs after it until the load is complete.
+
+    The result is the raw table that readers see after the switch. It equals the uninterrupted full reload.
     """
-    feed = feed_of(spark, folder)
-    deploy = Deployment(spark, work_dir(spark, "replay_feed_history"))
-    merged, plan = incremental_result(feed)
-    raw_dir = deploy.new_dir("raw")
-    write_raw(merged, raw_dir)
-    summary = load_summary(spark, folder)
-    roles = feed.roles.select("run_id", "feed", "role")
-    backfill = L.backfill_progress(feed.summary, feed.checked, feed.runs).select("run_id", "stop_offset", "completed")
-    log = (
-        summary.join(roles, "run_id", "left")
-        .join(plan.select("run_id", "cutoff", "complete", "watermark_after"), "run_id", "left")
-        .join(backfill, "run_id", "left")
-    )
-    status = (
-        F.when(F.col("pages_failed") > 0, F.lit("stopped"))
-        .otherwise(F.lit("completed"))
-    )
-    final_watermark = merged.groupBy("feed").agg(F.max(parse_day("period")).alias("final_watermark"))
-    out = log.join(final_watermark, "feed", "left").select(
-        "run_id",
-        "feed",
-        "mode",
-        status.alias("status"),
-        "total_rows_reported",
-        "total_rows_valid",
-        "total_rows_invalid",
-        "pages_processed",
-        "pages_failed",
-        "cutoff",
-        F.coalesce("watermark_after", "final_watermark").alias("watermark_after"),
-        F.lit(raw_dir).alias("raw_dir"),
-    )
-    out.write.mode("overwrite").parquet(deploy.run_log_path + "_replayed")
-    return spark.read.parquet(deploy.run_log_path + "_replayed")
+    feed, root = feed_of(spark, folder).parsed_once(), work_dir(spark, "restart_interrupted_load")
+    roles = feed.roles.where("role in ('full', 'resume')").orderBy("feed", "run_id").collect()
+    stores = {row["feed"]: FeedLoads(spark, f"{root}/run={row['run_id']}", row["feed"]) for row in roles if row["role"] == "full"}
+    for row in roles:
+        stores[row["feed"]].run(row["run_id"], "full" if row["role"] == "full" else "auto", lambda start, watermark: feed)
+    tables = [store.raw.read().withColumn("feed", F.lit(name)).select(*RELOAD_COLUMNS) for name, store in stores.items()]
+    return reduce(DataFrame.unionByName, tables or [all_feeds_store(spark, root).read([]).select(*RELOAD_COLUMNS)])
 
 
-def _refresh_mode(raw_exists: bool, completed: bool, next_offset, cutoff) -> tuple[str, int]:
-    """Which load a refresh runs, from stored state: (mode, start offset)."""
-    if not raw_exists:
-        return "full", 0
-    if not completed:
-        return "resume", int(next_offset or 0)
-    return ("incremental", 0) if cutoff is not None else ("full", 0)
+def replay_feed_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every landed run of each feed in order, from the stored raw rows and saved state; returns the run log."""
+    feed, logs = feed_of(spark, folder).parsed_once(), []
+    for name, loads in _taken_over(spark, folder, work_dir(spark, "replay_feed_history")).items():
+        for row in _landed_runs(feed, name):
+            loads.run(row["run_id"], row["requested_mode"], lambda start, watermark: feed)
+        newest = loads.raw.read().agg(F.count("*").alias("raw_rows"))
+        logs.append(loads.run_log().where("run_id > 0").crossJoin(newest))
+    empty = FeedLoads(spark, work_dir(spark, "no_feed"), "").run_log().withColumn("raw_rows", F.lit(0).cast("bigint"))
+    return reduce(DataFrame.unionByName, logs or [empty])
+
+
+def refresh(loads: FeedLoads, deploy: Deployment, run_id: int, requested_mode: str, pages) -> dict:
+    """Load a feed, then rebuild the model from its raw table. After a load that failed the old model stays live."""
+    row = loads.run(run_id, requested_mode, pages)
+    report = {name: row[name] for name in ("feed", "run_id", "mode", "start_offset", "status")}
+    if row["status"] != "completed":
+        return report | {"model_status": "skipped"}
+    try:
+        return report | {"model_status": "built"} | run_model_build(loads.spark, loads.raw.read(), deploy, loads.feed)
+    except ModelCheckError as failed:
+        return report | {"model_status": "check_failed", "model_error": str(failed)}
+
+
+REFRESH_REPORT = (
+    "feed string, run_id bigint, mode string, start_offset bigint, status string, model_status string, raw_rows bigint, "
+    "facilities_rows bigint, generators_rows bigint, outages_rows bigint, model_dir string, model_error string"
+)
 
 
 def refresh_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Per feed: choose a full, resumed or incremental load from stored state, run it, rebuild the model.
+    """Refresh each feed with the responses of its latest landed run, from the stored raw rows and saved state.
 
-    The stored state is the newest saved load state and the raw landing; the
-    load reads the responses of the feed's latest landed run. Incremental
-    loads merge only months touched by new rows. Returns one row per feed
-    with the load and model summaries.
+    Returns one row for each feed with the summaries of the load and of the model build.
     """
-    feed = feed_of(spark, folder)
-    deploy = Deployment(spark, work_dir(spark, "refresh_feed"))
-    runs = read_table(spark, folder, "load_runs").select(F.col("run_id").alias("load_id"), "feed")
-    stored = dedup_raw(spark, folder).join(runs, "load_id")
-    states = {r["feed"]: r for r in current_load_state(spark, folder).collect()}
-    cutoffs = {r["feed"]: r for r in resolve_cutoff(spark, folder).collect()}
-    latest_runs = {
-        r["feed"]: r["run_id"]
-        for r in feed.pages.select("run_id").distinct().join(feed.runs.select("run_id", "feed"), "run_id")
-        .groupBy("feed").agg(F.max("run_id").alias("run_id")).collect()
-    }
+    feed, root = feed_of(spark, folder).parsed_once(), work_dir(spark, "refresh_feed")
     reports = []
-    for feed_name, run_id in sorted(latest_runs.items()):
-        state = states.get(feed_name)
-        cutoff = cutoffs.get(feed_name)["cutoff"] if feed_name in cutoffs else None
-        raw_exists = stored.where(F.col("feed") == feed_name).limit(1).count() > 0
-        completed = bool(state["full_extract_completed"]) if state else False
-        mode, start = _refresh_mode(raw_exists, completed, state["next_offset"] if state else None, cutoff)
-        base = stored.where(F.col("feed") == feed_name).select(*RAW_FIELDS, "load_id", "seq")
-        summary = feed.summary.where(F.col("run_id") == run_id)
-        if mode == "incremental":
-            stop = summary.where(~F.col("good") | (F.col("newest") < F.lit(cutoff))).agg(F.min("page_offset")).collect()[0][0]
-            pages = summary.where(F.col("good") & (F.lit(stop).isNull() | (F.col("page_offset") < F.lit(stop))))
-            new = feed.checked.where(
-                F.col("valid") & F.col("period_date").isNotNull() & (F.col("period_date") >= F.lit(cutoff))
-            ).join(pages.select(*PAGE_KEY), list(PAGE_KEY))
-        else:
-            stop = summary.where((F.col("page_offset") >= start) & ~F.col("good")).agg(F.min("page_offset")).collect()[0][0]
-            pages = summary.where(
-                F.col("good") & (F.col("page_offset") >= start) & (F.lit(stop).isNull() | (F.col("page_offset") < F.lit(stop)))
-            )
-            new = feed.checked.where(F.col("valid")).join(pages.select(*PAGE_KEY), list(PAGE_KEY))
-        new_rows = new.select(
-            *RAW_FIELDS, F.col("run_id").alias("load_id"), (F.col("page_offset") * 1000000 + F.col("position")).alias("seq")
-        )
-        if mode == "incremental" or mode == "resume":
-            merged = keep_last(base.unionByName(new_rows), list(RAW_KEY), [F.col("load_id").desc(), F.col("seq").desc()])
-        else:
-            merged = keep_last(new_rows, list(RAW_KEY), [F.col("load_id").desc(), F.col("seq").desc()])
-        raw_dir = deploy.new_dir("raw")
-        write_raw(merged, raw_dir)
-        raw = read_raw(spark, raw_dir)
-        complete = stop is None or mode == "incremental" and summary.where(
-            (F.col("page_offset") == F.lit(stop)) & F.col("good")
-        ).count() > 0
-        newest = raw.agg(F.max(parse_day("period"))).collect()[0][0]
-        deploy.append_run(
-            run_id=run_id,
-            feed=feed_name,
-            mode=mode,
-            status="completed" if complete else "stopped",
-            start_offset=start,
-            full_extract_completed=complete or mode == "incremental",
-            next_offset=None if complete else stop,
-            last_successful_period=(newest.isoformat() if newest and complete else (cutoff.isoformat() if cutoff else None)),
-            raw_dir=raw_dir,
-        )
-        loaded = new_rows.count()
-        try:
-            model = run_model_build(spark, raw, deploy, feed_name)
-            model_status, model_error = "built", None
-        except ModelCheckError as exc:
-            model = {"raw_rows": raw.count(), "facilities_rows": None, "generators_rows": None,
-                     "outages_rows": None, "model_dir": None}
-            model_status, model_error = "check_failed", str(exc)
-        reports.append(
-            (feed_name, run_id, mode, start, complete, loaded, model["raw_rows"], model["facilities_rows"],
-             model["generators_rows"], model["outages_rows"], raw_dir, model["model_dir"], model_status, model_error)
-        )
-    return spark.createDataFrame(
-        reports,
-        "feed string, run_id bigint, mode string, start_offset bigint, completed boolean, rows_loaded bigint, "
-        "raw_rows bigint, facilities_rows bigint, generators_rows bigint, outages_rows bigint, raw_dir string, "
-        "model_dir string, model_status string, model_error string",
-    )
+    for name, loads in _taken_over(spark, folder, root).items():
+        last = _landed_runs(feed, name)[-1]
+        reports.append(refresh(loads, Deployment(spark, f"{root}/models"), last["run_id"], last["requested_mode"], lambda start, watermark: feed))
+    columns = [c.split()[0] for c in REFRESH_REPORT.split(", ")]
+    return spark.createDataFrame([tuple(report.get(c) for c in columns) for report in reports], REFRESH_REPORT)

@@ -252,3 +252,11 @@ LATEST_PERIOD_SQL = S.with_model(
     f"SELECT r.feed, {S.day('x.period')} AS d, max({S.day('x.period')}) OVER (PARTITION BY r.feed) AS mx "
     f"FROM dedup x JOIN load_runs r ON r.run_id = x.load_id) WHERE d IS NOT NULL GROUP BY feed"
 )
+LOAD_CHANGES_SQL = S.with_model(
+    ", versions AS (SELECT * FROM valid_raw QUALIFY row_number() OVER (PARTITION BY period, facility, generator, load_id ORDER BY seq DESC) = 1), "
+    "logged AS (SELECT *, lag(load_id) OVER w AS earlier, lag(facilityName) OVER w AS n, lag(capacity) OVER w AS c, lag(outage) OVER w AS o, "
+    "lag(percentOutage) OVER w AS p FROM versions WINDOW w AS (PARTITION BY period, facility, generator ORDER BY load_id)) "
+    "SELECT load_id, period, facility, generator, CASE WHEN earlier IS NULL THEN 'added' ELSE 'revised' END AS change, "
+    "facilityName, capacity, outage, percentOutage, n, c, o, p FROM logged "
+    "WHERE earlier IS NULL OR (n, c, o, p) <> (facilityName, capacity, outage, percentOutage)"
+)

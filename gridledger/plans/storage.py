@@ -20,6 +20,9 @@ from gridledger.functions.parse import parse_day
 from gridledger.operators import model as M
 from gridledger.schemas import FACILITY_COLUMNS, GENERATOR_COLUMNS, OUTAGE_COLUMNS
 
+# Conflicting ids that the error of a failed check names; facility_conflicts and generator_conflicts give all
+SHOWN = 100
+
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.LongType()),
@@ -141,8 +144,8 @@ def check_model(raw: DataFrame) -> list[dict]:
     failed = [r for r in report if not r["passed"]]
     if failed:
         nulls = [r.asDict() for r in M.null_profile(base).where("blocking").collect()]
-        facilities = [r["facility_id"] for r in M.facility_conflicts(base).collect()]
-        generators = [r["generator_id"] for r in M.generator_conflicts(base).collect()]
+        facilities = [r["facility_id"] for r in M.facility_conflicts(base).limit(SHOWN).collect()]
+        generators = [r["generator_id"] for r in M.generator_conflicts(base).limit(SHOWN).collect()]
         detail = f"nulls={nulls} facility_conflicts={facilities} generator_conflicts={generators}"
         raise M.ModelCheckError(f"model checks failed: {failed}; {detail}", report)
     return report

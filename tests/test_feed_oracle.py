@@ -7,6 +7,7 @@ import os
 import pytest
 
 from gridledger.plans import feed as PF
+from gridledger.plans import jobs as PJ
 from gridledger.plans import logs as PL
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
@@ -26,16 +27,17 @@ CASES = {
         "facility_conflicts",
         "generator_conflicts",
         "backfill_progress",
-        "full_reload",
         "feed_coverage_check",
         "pages_until_cutoff",
         "overlap_rows",
         "ignored_revisions",
-        "upsert_raw",
         "current_load_state",
         "resolve_cutoff",
     )
 }
+CASES["full_reload"] = (PJ.full_reload, PF.FULL_RELOAD_SQL)
+CASES["restart_interrupted_load"] = (PJ.restart_interrupted_load, PF.FULL_RELOAD_SQL)
+CASES["upsert_raw"] = (PJ.upsert_raw, PF.UPSERT_RAW_SQL)
 CASES["redact_app_log"] = (PL.redact_app_log, PL.REDACT_APP_LOG_SQL)
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridledger.plans import feed as PF
+from gridledger.plans import jobs as PJ
 from tests.conftest import data_root
 
 FIELDS = ("period", "facility", "facilityName", "generator", "capacity", "outage", "percentOutage")
@@ -23,7 +24,7 @@ def replay(spark, folder):
     for r in feed.checked.where("valid").orderBy("run_id", "page_offset", "position").collect():
         records.setdefault((r.run_id, r.page_offset), []).append(r)
     table = {}
-    for r in PF.full_reload(spark, folder).collect():
+    for r in PJ.full_reload(spark, folder).collect():
         table[(r.feed, r.period, r.facility, r.generator)] = tuple(r)
     days = {}
     for r in feed.checked.where("valid").select("period", "period_date").distinct().collect():
@@ -62,7 +63,7 @@ def replay(spark, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_incremental_load_equals_sequential_replay(spark, folder):
     path = os.path.join(data_root(), folder)
-    got = sorted((tuple(r) for r in PF.incremental_load(spark, path).collect()), key=repr)
+    got = sorted((tuple(r) for r in PJ.incremental_load(spark, path).collect()), key=repr)
     assert got == replay(spark, path)
 
 
