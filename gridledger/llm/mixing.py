@@ -145,16 +145,16 @@ def mixed_texts(docs: DataFrame, mix: DataFrame, doc_id: str = "doc_id", text: s
     """
     copy = lambda *order: F.row_number().over(Window.partitionBy("__id", "__tie").orderBy(*order))
     rows = docs.withColumns({"__id": F.col(doc_id), "__tie": F.xxhash64(text)}).withColumn("__copy", copy("__tie"))
-    passes = F.array_distinct(F.transform("pieces", lambda p: p["pass"]))
-    own = mix.select(F.col("doc_id").alias("__id"), F.col("tie").alias("__tie"), "size", "pieces").withColumn("copy", copy(F.col("pieces")))
-    own = own.withColumnsRenamed({"__id": "__own_id", "__tie": "__own_tie"})
-    joined = rows.join(own, F.col("__id").eqNullSafe(F.col("__own_id")) & F.expr("__tie = __own_tie and __copy = copy")).withColumn("__pass", F.explode(passes))
-    mine = F.filter("pieces", lambda p: p["pass"] == F.col("__pass"))
+    passes = F.array_distinct(F.transform("__pieces", lambda p: p["pass"]))
+    own = mix.select(F.col("doc_id").alias("__id"), F.col("tie").alias("__tie"), F.col("size").alias("__size"), F.col("pieces").alias("__pieces"))
+    own = own.withColumn("__own_copy", copy("__pieces")).withColumnsRenamed({"__id": "__own_id", "__tie": "__own_tie"})
+    joined = rows.join(own, F.col("__id").eqNullSafe(F.col("__own_id")) & F.expr("__tie = __own_tie and __copy = __own_copy")).withColumn("__pass", F.explode(passes))
+    mine = F.filter("__pieces", lambda p: p["pass"] == F.col("__pass"))
     count = F.aggregate(mine, F.lit(0).cast("long"), lambda n, p: n + p["words"])
     words = F.regexp_extract_all(F.col(text), F.lit(WORD), F.lit(0))
     order = F.array_sort(F.transform(mine, lambda p: F.struct(p["first"].alias("first"), p["words"].alias("words"))))
     taken = F.transform(order, lambda p: F.array_join(F.slice(words, (p["first"] + 1).cast("int"), p["words"].cast("int")), " "))
-    whole = F.when(count == F.col("size"), F.col(text)).otherwise(F.array_join(taken, " "))
+    whole = F.when(count == F.col("__size"), F.col(text)).otherwise(F.array_join(taken, " "))
     return joined.select(*[whole.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
 
 

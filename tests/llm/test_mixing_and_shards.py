@@ -43,6 +43,7 @@ def test_mix(spark, docs, rows):
     assert len({p.shard for r in found for p in r.pieces}) > 3
     again = mix_sources(docs.repartition(5), repeating_weights(docs, [5, 2, 1]), block=32, slots_per_shard=16).collect()
     assert sorted(map(str, again)) == sorted(map(str, found))
+    docs = docs.withColumnsRenamed({"block": "size", "id": "pieces"})  # names that the mix uses too
     texts = mixed_texts(docs, mix)
     assert texts.columns == docs.columns
     assert sum(len(r.text.split()) for r in texts.collect()) == sum(taken.values())
