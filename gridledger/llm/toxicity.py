@@ -96,7 +96,8 @@ def fit_toxicity(labelled: DataFrame, passes: int = 3, learners: int = 4) -> np.
     that met a coordinate are averaged there. A state has 2**20 coordinates (8 MB) however many rows there are, so
     the driver gets 8 MB from each learner.
     """
-    rows = written(labelled.repartition(learners, "id").sortWithinPartitions(F.xxhash64("id"), "text"))
+    dealt = labelled.repartition(learners, "id").sortWithinPartitions(F.xxhash64("id"), "text")
+    rows = written(dealt).coalesce(learners)  # never more states than learners, whatever deals the rows
     spark, z, n = labelled.sparkSession, np.zeros(1 << BITS, np.float32), np.zeros(1 << BITS, np.float32)
     for _ in range(passes):
         state = spark.sparkContext.broadcast((z, n))
