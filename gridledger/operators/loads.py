@@ -300,6 +300,17 @@ def records_before_stop(checked: DataFrame, summary: DataFrame, stops: DataFrame
 STATE = "feed string, full_extract_completed boolean, next_offset bigint, watermark date, read_so_far date"
 
 
+def begin(runs: DataFrame, states: DataFrame) -> DataFrame:
+    """The mode and start offset of one run of each feed, with the state that it starts from."""
+    auto, completed = F.col("requested_mode") == "auto", F.coalesce("full_extract_completed", F.lit(False))
+    incremental = auto & completed & F.col("watermark").isNotNull()
+    return runs.select("run_id", "feed", "requested_mode").join(states, "feed", "left").select(
+        "run_id", "feed", completed.alias("completed"), "next_offset", "watermark", "read_so_far",
+        F.when(incremental, F.lit("incremental")).otherwise(F.lit("full")).alias("mode"),
+        F.when(auto & ~completed, F.coalesce("next_offset", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("start_offset"),
+    )
+
+
 def decide(runs: DataFrame, states: DataFrame, summary: DataFrame) -> DataFrame:
     """What one run of each feed has to load, how it ends, and the state it leaves (the columns of STATE).
 
@@ -311,13 +322,7 @@ def decide(runs: DataFrame, states: DataFrame, summary: DataFrame) -> DataFrame:
     the next run. ``read_so_far`` is the newest day of a full load in progress. Authentication failures, failed
     incremental runs and full loads without a valid record leave the state as it was.
     """
-    auto, completed = F.col("requested_mode") == "auto", F.coalesce("full_extract_completed", F.lit(False))
-    incremental = auto & completed & F.col("watermark").isNotNull()
-    begun = runs.select("run_id", "feed", "requested_mode").join(states, "feed", "left").select(
-        "run_id", "feed", completed.alias("completed"), "next_offset", "watermark", "read_so_far",
-        F.when(incremental, F.lit("incremental")).otherwise(F.lit("full")).alias("mode"),
-        F.when(auto & ~completed, F.coalesce("next_offset", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("start_offset"),
-    )
+    begun = begin(runs, states)
     pages = begun.join(summary.select(*PAGE_KEY, "good", "final_status", "n_valid", "newest"), "run_id").where("page_offset >= start_offset")
     known_days = (F.col("mode") == "incremental") & (F.col("newest") < F.col("watermark"))
     ends = pages.where(~F.col("good") | known_days).groupBy("run_id").agg(F.min(F.struct("page_offset", "good", "final_status")).alias("end"))
