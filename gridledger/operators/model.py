@@ -6,7 +6,7 @@ pre-build checks are projections and aggregations of it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridledger.functions.parse import parse_day, parse_measure
@@ -148,6 +148,30 @@ def build_outages(base_with_key: DataFrame) -> DataFrame:
     return kept.select(*OUTAGE_COLUMNS)
 
 
+def with_obstacles(base: DataFrame) -> DataFrame:
+    """Base rows with the ``reason`` for which a model can't hold them; null for all others.
+
+    These are rows with a value that doesn't parse, and those of a generator whose id another generator had
+    first: on an earlier day or, on the same day, in a row that arrived earlier (``seq``). Only the pairs that lose
+    an id are joined to the rows.
+    """
+    readable = F.lit(True)
+    for c in BASE_COLUMNS:
+        readable = readable & F.col(c).isNotNull()
+    pair = ["generator_id", "facility_id", "generator_code"]
+    claims = base.where(readable).groupBy(*pair).agg(F.min(F.struct("period_date", "seq")).alias("first"))
+    claim = F.row_number().over(Window.partitionBy("generator_id").orderBy("first"))
+    late = claims.withColumn("claim", claim).where("claim > 1").select(*pair, "claim")
+    reason = F.when(~readable, "unreadable value").when(F.col("claim").isNotNull(), "id of another generator")
+    return base.join(late, pair, "left").withColumn("reason", reason).drop("claim")
+
+
+def newest_names(base: DataFrame) -> DataFrame:
+    """One name for each facility: that of its newest day, in the row that arrived last."""
+    name = F.max_by("facility_name", F.struct("period_date", "seq")).alias("facility_name")
+    return base.groupBy("facility_id").agg(name)
+
+
 def model_checks(raw: DataFrame, base: DataFrame) -> DataFrame:
     """Every pre-build check in one four-row report: name, violations, passed."""
     spark = raw.sparkSession

@@ -518,13 +518,29 @@ IGNORED_REVISIONS_SQL = S.with_pages(
     "WHERE period_date < (SELECT CAST(c AS DATE) FROM cutoff)",
     _CUTOFF_CTES,
 )
-UPSERT_RAW_SQL = S.with_pages(
-    f"SELECT {S.FIELD_LIST}, source FROM (SELECT *, row_number() OVER (PARTITION BY period, facility, generator "
+MERGED_ROWS_SQL = (
+    "(SELECT *, row_number() OVER (PARTITION BY period, facility, generator "
     "ORDER BY src DESC, a DESC, b DESC, c DESC) AS rn FROM ("
     f"SELECT {S.FIELD_LIST}, 'stored' AS source, 0 AS src, load_id AS a, seq AS b, 0 AS c FROM dedup "
     f"UNION ALL SELECT {S.FIELD_LIST}, 'new', 1, ch.run_id, ch.page_offset, ch.position FROM checked ch "
-    "JOIN load_runs lr ON lr.run_id = ch.run_id WHERE ch.valid AND lr.requested_mode = 'auto')) WHERE rn = 1",
-    S.MODEL_CTES.strip(),
+    "JOIN load_runs lr ON lr.run_id = ch.run_id WHERE ch.valid AND lr.requested_mode = 'auto'))"
+)
+UPSERT_RAW_SQL = S.with_pages(f"SELECT {S.FIELD_LIST}, source FROM {MERGED_ROWS_SQL} WHERE rn = 1", S.MODEL_CTES.strip())
+REBUILD_BLOCKED_MODEL_SQL = S.with_pages(
+    "SELECT period_date, generator_id, generator_code, facility_id, n.facility_name, capacity_mw, outage_mw, percent_outage FROM ("
+    "SELECT * EXCLUDE (facility_name) FROM kept QUALIFY row_number() OVER (PARTITION BY period_date, generator_id "
+    "ORDER BY period, facility DESC, generator DESC) = 1) JOIN newest_names n USING (facility_id)",
+    f"{S.MODEL_CTES.strip()}, typed AS (SELECT {S.day('period')} AS period_date, {S.strip('facility')} AS facility_id, "
+    f"{S.strip('facilityName')} AS facility_name, {S.strip('generator')} AS generator_code, "
+    f"{S.strip('facility')} || '_' || {S.strip('generator')} AS generator_id, {S.measure('capacity')} AS capacity_mw, "
+    f"{S.measure('outage')} AS outage_mw, {S.measure('percentOutage')} AS percent_outage, period, facility, generator, src, a, b, c "
+    f"FROM {MERGED_ROWS_SQL} WHERE rn = 1), "
+    "readable AS (SELECT * FROM typed WHERE period_date IS NOT NULL AND capacity_mw IS NOT NULL AND outage_mw IS NOT NULL AND percent_outage IS NOT NULL), "
+    "owners AS (SELECT generator_id, facility_id, generator_code FROM readable "
+    "QUALIFY row_number() OVER (PARTITION BY generator_id ORDER BY period_date, src, a, b, c) = 1), "
+    "kept AS (SELECT * FROM readable SEMI JOIN owners USING (generator_id, facility_id, generator_code)), "
+    "newest_names AS (SELECT facility_id, facility_name FROM kept "
+    "QUALIFY row_number() OVER (PARTITION BY facility_id ORDER BY period_date DESC, src DESC, a DESC, b DESC, c DESC) = 1)",
 )
 CURRENT_LOAD_STATE_SQL = (
     "SELECT feed, run_id, coalesce(full_extract_completed, false) AS full_extract_completed, next_offset, "

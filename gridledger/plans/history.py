@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridledger.functions.parse import parse_day
@@ -80,6 +80,68 @@ def reload_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _summable(c: str) -> dict[str, Column]:
+    """A measure in parts whose sums can also be taken back: a decimal, or what no decimal can hold."""
+    value = F.col(c)
+    exact = value.try_cast("decimal(26,10)")
+    endless = value.isin(float("inf"), float("-inf"))
+    return {
+        f"{c}_exact": F.coalesce(exact, F.lit(0).cast("decimal(26,10)")),
+        f"{c}_large": F.when(exact.isNull() & ~endless & ~F.isnan(value), value).otherwise(0.0),
+        f"{c}_up": F.when(value == float("inf"), 1).otherwise(0),
+        f"{c}_down": F.when(value == float("-inf"), 1).otherwise(0),
+        f"{c}_nan": F.when(F.isnan(value), 1).otherwise(0),
+    }
+
+
+def _summed(c: str) -> Column:
+    up, down = F.col(f"{c}_up") > 0, F.col(f"{c}_down") > 0
+    total = F.col(f"{c}_exact").cast("double") + F.col(f"{c}_large")
+    return F.when((F.col(f"{c}_nan") > 0) | (up & down), float("nan")).when(up, float("inf")).when(down, float("-inf")).otherwise(total)
+
+
+def fleet_outage_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's fleet outage as it stood after every load that sent a reading of the day.
+
+    A load changes a day's sums by what its readings add, less what they replace. These differences are summed by
+    day and load first and then run on from load to load, so no load is compared with the rows before it, and a
+    window holds the loads of one day. Measures are summed as decimals: what is taken back leaves no rest.
+    """
+    runs = read_table(spark, folder, "load_runs").select(F.col("run_id").alias("load_id"), "feed")
+    sent = keep_last(landing(spark, folder).where(present_fields()), [*RAW_KEY, "load_id"], [F.col("seq").desc()])
+    rows = M.normalize(sent, keep_raw_key=True).where("period_date is not null").join(runs, "load_id")
+    generator = Window.partitionBy("feed", "period_date", "generator_id")
+    by_load = generator.orderBy("load_id")
+    # raw keys that differ in white space only: the first known one stands for the generator
+    rows = rows.withColumn("place", F.dense_rank().over(generator.orderBy(F.col("_period").asc(), F.col("_facility").desc(), F.col("_generator").desc())))
+    rows = rows.withColumn("stands", F.col("place") == F.min("place").over(by_load))
+    counted = F.col("capacity_mw").isNotNull() & F.col("outage_mw").isNotNull()
+    rows = rows.withColumns({"counted": counted} | {c: F.when(counted, F.col(c)) for c in ("capacity_mw", "outage_mw")})
+    parts = {"generators": F.col("counted").cast("int")} | _summable("capacity_mw") | _summable("outage_mw")
+    rows = rows.withColumn("now", F.when(F.col("stands"), F.struct(*[c.alias(name) for name, c in parts.items()])))
+    rows = rows.withColumn("before", F.last("now", ignorenulls=True).over(by_load.rowsBetween(Window.unboundedPreceding, -1)))
+    change = [F.sum(F.col("now")[name] - F.coalesce(F.col("before")[name], F.lit(0))).alias(name) for name in parts]
+    daily = rows.groupBy("feed", "period_date", "load_id").agg(*change)
+    loads = Window.partitionBy("feed", "period_date").orderBy("load_id")
+    known = daily.select("feed", "period_date", "load_id", *[F.sum(name).over(loads).alias(name) for name in parts])
+    totals = known.select(
+        "load_id", "period_date", "feed", F.col("generators").cast("bigint").alias("generators"), _summed("capacity_mw").alias("total_capacity_mw"), _summed("outage_mw").alias("total_outage_mw")
+    )
+    return totals.withColumn("previous_outage_mw", F.lag(F.when(F.col("generators") > 0, F.col("total_outage_mw"))).over(loads))
+
+
+FLEET_OUTAGE_AS_KNOWN_SQL = S.with_model(
+    f", sent AS (SELECT v.*, r.feed, {S.day('period')} AS day, {S.strip('facility')} || '_' || {S.strip('generator')} AS generator_id, "
+    f"{S.measure('capacity')} AS mw, {S.measure('outage')} AS lost FROM valid_raw v JOIN load_runs r ON r.run_id = v.load_id), "
+    "touched AS (SELECT DISTINCT feed, load_id, day FROM sent WHERE day IS NOT NULL), "
+    "known AS (SELECT t.load_id AS after_load, s.* FROM touched t JOIN sent s ON s.feed = t.feed AND s.day = t.day AND s.load_id <= t.load_id "
+    "QUALIFY row_number() OVER (PARTITION BY t.load_id, s.period, s.facility, s.generator ORDER BY s.load_id DESC, s.seq DESC) = 1), "
+    "readings AS (SELECT * FROM known QUALIFY row_number() OVER (PARTITION BY after_load, day, generator_id "
+    "ORDER BY period, facility DESC, generator DESC) = 1), "
+    "totals AS (SELECT t.load_id, t.day, t.feed, count(r.day) AS generators, coalesce(sum(r.mw), 0) AS mw, coalesce(sum(r.lost), 0) AS lost "
+    "FROM touched t LEFT JOIN readings r ON r.after_load = t.load_id AND r.day = t.day AND r.mw IS NOT NULL AND r.lost IS NOT NULL GROUP BY ALL) "
+    "SELECT *, lag(CASE WHEN generators > 0 THEN lost END) OVER (PARTITION BY feed, day ORDER BY load_id) FROM totals"
+)
 GENERATOR_HISTORY_SQL = (
     f"WITH received AS ({UPSERT_RAW_SQL}), typed AS (SELECT {S.day('period')} AS day, {S.strip('facility')} AS facility_id, "
     f"{S.strip('generator')} AS generator_code, {S.strip('facilityName')} AS facility_name, {S.measure('capacity')} AS capacity_mw, "

@@ -11,12 +11,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridledger.functions.parse import parse_day
 from gridledger.operators import loads as L
-from gridledger.operators.changes import changes_by_load
+from gridledger.operators import model as M
+from gridledger.operators.changes import VALUES, changes_by_load
+from gridledger.operators.dedup import keep_last
 from gridledger.operators.model import ModelCheckError
+from gridledger.operators.views import generator_view
 from gridledger.plans.feed import Feed, feed_of, incremental_parts, received_sides
 from gridledger.plans.loading import ARRIVAL, STORED, FeedLoads, saved_states
-from gridledger.plans.model import dedup_raw, landing, model_of
+from gridledger.plans.model import Model, dedup_raw, landing, model_of
 from gridledger.plans.raw_store import RawStore, append_changes
 from gridledger.plans.storage import Deployment, check_model, write_model, write_raw
 from gridledger.schemas import OUTAGE_COLUMNS, RAW_FIELDS, RAW_KEY
@@ -56,6 +60,27 @@ def build_model(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{summary['model_dir']}/outages.parquet").select(*OUTAGE_COLUMNS)
 
 
+def rebuild_blocked_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the model from everything received, whatever blocks the normal build; returns its generator view.
+
+    Rows that no model can hold are quarantined with the reason, beside the tables. A renamed facility has its
+    newest name throughout. Where nothing blocks the build, the model is the usual one.
+    """
+    checkpoint_dir(spark)
+    stored, new = received_sides(spark, folder)
+    order = ("newer", "load", "part", "place")
+    merged = keep_last(stored.unionByName(new), RAW_KEY, [F.col(c).desc() for c in order])
+    raw = merged.select(*RAW_FIELDS, F.struct(*order).alias("seq"))
+    rows = M.with_obstacles(M.normalize(raw, keep_raw_key=True).checkpoint()).checkpoint()
+    base = rows.where("reason is null").drop("reason")
+    deploy = Deployment(spark, work_dir(spark, "rebuild_blocked_model"))
+    place = deploy.new_dir("model")
+    write_model(Model(raw, base, M.newest_names(base), M.build_generators(base), M.build_outages(base)), place)
+    rows.where("reason is not null").write.parquet(f"{place}/quarantine.parquet")
+    deploy.append_run(feed="all", mode="model", status="built", model_dir=place)
+    return generator_view(*[spark.read.parquet(f"{place}/{name}.parquet") for name in ("facilities", "generators", "outages")])
+
+
 def all_feeds_store(spark: SparkSession, root: str) -> RawStore:
     """The raw tables of all feeds as one stored table; what loads change is not logged."""
     return RawStore(spark, f"{root}/raw", f"feed string, {STORED}", ("feed", *RAW_KEY), ARRIVAL, logged=False)
@@ -120,6 +145,20 @@ def load_changes(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(changes.schema).parquet(log).select(*changes.columns)
 
 
+def undo_load(spark: SparkSession, folder: str, load_id: int | None = None) -> DataFrame:
+    """Take a load, by default the last, back from the stored raw table; returns what became of its readings."""
+    raw = landing(spark, folder)
+    load_id = raw.agg(F.max("load_id")).first()[0] if load_id is None else load_id
+    stored = [*RAW_FIELDS, F.col("load_id").alias("run_id"), F.lit(0).cast("bigint").alias("page_offset"), F.col("seq").alias("position")]
+    loads = FeedLoads(spark, work_dir(spark, "undo_load"), "all")
+    kept = dedup_raw(spark, folder)
+    newest = kept.agg(F.max(parse_day("period")).alias("watermark"))
+    state = newest.select(F.lit("all").alias("feed"), F.lit(True).alias("full_extract_completed"), F.lit(None).cast("bigint").alias("next_offset"), "watermark", F.lit(None).cast("date").alias("read_so_far"))
+    loads.start_from(kept.select(*stored), state)
+    undone = loads.undo(-1 if load_id is None else load_id, raw.select(*stored))
+    return undone.select(*RAW_KEY, "action", *VALUES, F.col("run_id").alias("load_id"))
+
+
 def _taken_over(spark: SparkSession, folder: str, root: str) -> dict[str, FeedLoads]:
     """A store for each feed with landed pages, holding the raw rows and the state that earlier loads left."""
     runs = read_table(spark, folder, "load_runs").select("run_id", "feed")

@@ -252,6 +252,14 @@ LATEST_PERIOD_SQL = S.with_model(
     f"SELECT r.feed, {S.day('x.period')} AS d, max({S.day('x.period')}) OVER (PARTITION BY r.feed) AS mx "
     f"FROM dedup x JOIN load_runs r ON r.run_id = x.load_id) WHERE d IS NOT NULL GROUP BY feed"
 )
+UNDO_LOAD_SQL = S.with_model(
+    ", undone AS (SELECT max(load_id) AS load_id FROM outage_raw), "
+    "others AS (SELECT * FROM valid_raw WHERE load_id <> (SELECT load_id FROM undone) "
+    "QUALIFY row_number() OVER (PARTITION BY period, facility, generator ORDER BY load_id DESC, seq DESC) = 1) "
+    "SELECT d.period, d.facility, d.generator, CASE WHEN o.load_id IS NULL THEN 'removed' ELSE 'restored' END AS action, "
+    "o.facilityName, o.capacity, o.outage, o.percentOutage, o.load_id FROM dedup d "
+    "LEFT JOIN others o USING (period, facility, generator) WHERE d.load_id = (SELECT load_id FROM undone)"
+)
 LOAD_CHANGES_SQL = S.with_model(
     ", versions AS (SELECT * FROM valid_raw QUALIFY row_number() OVER (PARTITION BY period, facility, generator, load_id ORDER BY seq DESC) = 1), "
     "logged AS (SELECT *, lag(load_id) OVER w AS earlier, lag(facilityName) OVER w AS n, lag(capacity) OVER w AS c, lag(outage) OVER w AS o, "
