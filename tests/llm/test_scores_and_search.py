@@ -102,6 +102,20 @@ def test_leaks_of_a_large_benchmark(spark):
     assert {r.doc_id for r in found.where("doc_id = item_id and kind = 'copy'").collect()} == set(range(1100))
 
 
+def test_reworded_items_of_a_large_benchmark(spark):
+    # made up for the test: every tenth word of each item is replaced, and other words stand around it
+    rng = random.Random(6)
+    stock = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(3000)]
+    items = [(i, rng.choices(stock, k=rng.randrange(16, 60))) for i in range(1200)]
+    texts = []
+    for i, words in items:
+        reworded = [rng.choice(stock) if n % 10 == i % 10 else word for n, word in enumerate(words)]
+        texts.append((i, " ".join(rng.choices(stock, k=rng.randrange(40)) + reworded + rng.choices(stock, k=30))))
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items] + [(5000, "yes"), (5001, stock[0])], "item_id long, text string")
+    found = find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), benchmark).select("doc_id", "item_id").collect()
+    assert all(r.doc_id == r.item_id for r in found) and len(found) >= 0.9 * len(items)
+
+
 def test_leaks_whatever_stands_around(spark):
     # made up for the test: a short passage that a third of all documents hold among rare words, and a long one
     rng = random.Random(4)
