@@ -28,9 +28,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of ``benchmark``."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Drop documents that hold a passage of ``benchmark``; another text under the same id, or without one, stays."""
+    rows = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
+    leaks = find_leaks(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), doc_id="_row_key")
+    return rows.join(leaks.select(F.col("doc_id").alias("_row_key")).distinct(), "_row_key", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
