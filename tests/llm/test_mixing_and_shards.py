@@ -69,3 +69,13 @@ def test_pipeline(spark, sf0001):
     rows = out.collect()
     assert {"doc_id", "text", "lang", "source", "n_chars", "shard"} <= set(out.columns)
     assert len({r.doc_id for r in rows}) > 100
+
+
+def test_leaks_are_dropped_by_row(spark, tmp_path):
+    # made up for the test: one id stands on a leak and on a clean text, and another leak has no id
+    item = "Seven amber kites circle the old lighthouse while nobody counts the passing grey ferries below it."
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, f"So they say: {item}"), (1, "Clean words only."), (None, item), (None, "Clean too."), (2, None), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_leaks(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns and sorted(map(repr, map(tuple, left.collect()))) == sorted(map(repr, rows[1:2] + rows[3:]))
