@@ -11,13 +11,22 @@ from gridledger.llm import blocks as B
 from gridledger.llm import words as W
 from gridledger.llm.suffixes import Suffixes
 
-GRAM, RUN = 16, 64  # bytes of a gram, and most windows in a run
+RUN = 64  # most windows in a run
 KEPT = "doc_id long, n_bytes long, n_removed long, removed array<struct<first:long,last:long>>, kept binary"
 SENT = "bucket int, block int, stage int, grams binary, spans binary, ids binary, texts binary, sizes binary"
 ANSWER = "block int, stage int, bucket int, bits binary, more binary"
 ANSWER_ARROW = pa.schema([("block", pa.int32()), ("stage", pa.int32()), ("bucket", pa.int32()), ("bits", pa.binary()), ("more", pa.binary())])
 
 
+def gram_of(window: int) -> int:
+    """Bytes of a gram: about half a window, in eights.
+
+    The longer the gram, the rarer it occurs by chance. Of short ones, a large corpus holds nearly every one twice,
+    and then no run drops out before suffixes are sorted.
+    """
+    return max(16, window // 16 * 8)
+
+
 class _Block:
     """A block's texts as runs: neighbouring windows that have the same smallest gram."""
 
@@ -30,8 +39,12 @@ class _Block:
             self.first = self.last = self.owner = np.zeros(0, np.int64)
             self.gram = np.zeros(0, np.uint64)
             return
+        gram = gram_of(window)
         eights = np.ndarray(len(self.data) - 7, dtype="<u8", buffer=self.data, strides=(1,))
-        least = W._sliding(W.pair(eights[:-8], eights[8:]), window - GRAM + 1, np.minimum)
+        grams = W.pair(eights[:-8], eights[8:])
+        for have in range(16, gram, 8):
+            grams = W.pair(grams[:-8], eights[have:])
+        least = W._sliding(grams, window - gram + 1, np.minimum)
         new = np.ones(len(whole), dtype=bool)
         new[1:] = (least[1:] != least[:-1]) | (whole[1:] != whole[:-1])
         new[self.offsets[self.offsets < len(whole)]] = True
@@ -98,7 +111,7 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """Cut every byte that lies in a string of ``window`` bytes which also starts in a text with a smaller id.
 
     Texts are read as UTF-8; matches do not cross texts, and strings are judged on the input. Neighbouring
-    strings with the same smallest 16-byte gram form a run. First, runs whose gram occurs once in the corpus
+    strings with the same smallest gram (24 bytes for a window of 50) form a run. First, runs whose gram occurs once in the corpus
     drop out. Next, runs whose whole text stands under a smaller id are cut whole. Runs that share a gram but
     differ elsewhere meet in the gram's bucket, where their suffixes are sorted by hash comparison and equal
     strings are verified byte by byte.
@@ -107,14 +120,15 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     which can break inside a character). Null and empty texts give no bytes. Rows with a null id come before all
     others; rows that repeat an id count as one text's equals and do not cut each other. Other columns are not read.
     """
-    if window < GRAM + 8:
-        raise ValueError(f"window must be {GRAM + 8} bytes or more")
+    if window < 24:
+        raise ValueError("window must be 24 bytes or more")
     n = B.count_blocks(docs, text, block_bytes)
     texts = B.in_blocks(docs, doc_id, text, n)
+    buckets = min(n, 64 + n // 4)  # each block writes to each bucket, so fewer buckets keep rows few in a large corpus
 
     def visit(key: int, table: pa.Table, answers: pa.Table | None, stage: int):
         """What the block sends at ``stage`` (1 grams, 2 whole runs, 3 texts), or at 4 the starts of cut strings."""
-        block = _Block(table, window, key, n)
+        block = _Block(table, window, key, buckets)
         grams, which = block.grams()
         if stage == 1:
             return block.send(1, grams)

@@ -47,7 +47,15 @@ class Suffixes:
         return (n < self.depth) & (self.text[a + n] < self.text[b + n])
 
     def sort(self, starts: np.ndarray) -> np.ndarray:
-        """Order of the given suffixes. Their first 16 bytes are compared as two numbers, the rest by merging."""
+        """Order of the given suffixes. Of those with equal hashes one is compared with others, and they stay together."""
+        hashes = (self.prefix[starts + self.depth] - self.prefix[starts]) * self.back[starts]
+        _, one, which = np.unique(hashes, return_index=True, return_inverse=True)
+        rank = np.empty(len(one), np.int64)
+        rank[self._sort_distinct(starts[one])] = np.arange(len(one))
+        return np.argsort(rank[which], kind="stable")
+
+    def _sort_distinct(self, starts: np.ndarray) -> np.ndarray:
+        """Order of suffixes. Their first 16 bytes are compared as two numbers, the rest by merging."""
         first, second = self.eights[starts].astype(np.uint64), self.eights[starts + 8].astype(np.uint64)
         order = np.lexsort((second, first))
         new = np.ones(len(starts), dtype=bool)

@@ -7,7 +7,7 @@ import re
 import numpy as np
 
 from gridledger.llm.components import components
-from gridledger.llm.repeated_bytes import remove_repeated_bytes
+from gridledger.llm.repeated_bytes import gram_of, remove_repeated_bytes
 from gridledger.llm.repeated_windows import levels, remove_repeated_windows
 from gridledger.llm.shingle_join import near_duplicates
 from gridledger.llm.suffixes import Suffixes
@@ -101,3 +101,20 @@ def test_empty_tables(no_docs):
     assert remove_repeated_windows(no_docs).collect() == []
     assert remove_repeated_bytes(no_docs).collect() == []
     assert near_duplicates(no_docs).collect() == []
+
+
+def test_equal_suffixes_are_merged_once(monkeypatch):
+    # made-up text: one passage 200 times, each time after another number
+    text = np.frombuffer(b"".join(b"%04d" % i + b"the same passage stands here again and again, whatever number comes first" for i in range(200)), np.uint8)
+    merged = []
+    merge = Suffixes._merge
+    monkeypatch.setattr(Suffixes, "_merge", lambda self, starts, *rest: merged.append(len(starts)) or merge(self, starts, *rest))
+    suffixes, starts = Suffixes(text, 50), np.arange(len(text) - 50)
+    order = suffixes.sort(starts)
+    got = [bytes(suffixes.text[i : i + 50]) for i in starts[order]]
+    assert got == sorted(got)
+    assert sum(merged) < len(starts) / 1.5
+
+
+def test_grams_grow_with_the_window():
+    assert [gram_of(window) for window in (24, 50, 100)] == [16, 24, 48]
