@@ -7,7 +7,8 @@ import json
 
 import pytest
 
-from gridledger.plans.feed import Feed, incremental_result, reload_rows
+from gridledger.operators import loads as L
+from gridledger.plans.feed import Feed, backfill_progress, ignored_revisions, incremental_result, overlap_rows, pages_until_cutoff, reload_rows
 from gridledger.plans.loading import FeedLoads
 from gridledger.schemas import FEED_PAGES_SCHEMA
 from gridledger.sources import pages as P
@@ -110,3 +111,30 @@ def test_readers_see_the_old_table_until_a_full_load_completes(spark, scratch_di
     store.run(3, "auto", read)
     assert outages(store.raw.read()) == {"2026-01-02": "2", "2026-01-01": "3"}
     assert {(r.load_id, r.period, r.change) for r in store.raw.changes().collect()} == {(1, "2026-01-01", "added"), (3, "2026-01-01", "revised"), (3, "2026-01-02", "added")}
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_filters_do_not_convert_records_again(spark):
+    pages = spark.createDataFrame([page(1, 0, [record("2026-01-04", "1")])], FEED_PAGES_SCHEMA)
+    valid = L.checked_records(P.page_records(pages)).where("valid")
+    assert not [line for line in plan_of(valid).splitlines() if "Filter" in line and "variant_get(rec" in line]
+    assert valid.count() == 1
+
+
+@pytest.mark.parametrize("query", [overlap_rows, ignored_revisions, pages_until_cutoff, backfill_progress])
+def test_cutoff_reports_parse_pages_once(spark, tmp_path, query):
+    north = feed(spark, [page(1, i, [record(f"2026-01-{20 - 9 * i}", "1")]) for i in range(2)], ["full"])
+    north.pages.write.parquet(f"{tmp_path}/feed_pages.parquet")
+    north.runs.write.parquet(f"{tmp_path}/load_runs.parquet")
+    assert "parse_json" not in plan_of(query(spark, str(tmp_path)))
+
+
+def test_the_last_of_equal_attempts_counts(spark):
+    first, second = page(1, 0, [record("2026-01-04", "1")]), page(1, 0, [record("2026-01-04", "2")])
+    later = (second[0] + 1, *second[1:])
+    pages = spark.createDataFrame([later, first, page(1, 0, "", status=500, attempt=0)], FEED_PAGES_SCHEMA)
+    last = P.final_attempts(pages).collect()
+    assert [(row.fetch_id, row.attempt, row.attempts) for row in last] == [(later[0], 1, 3)]
