@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridledger.operators import loads as L
 from gridledger.plans.feed import Feed, backfill_progress, ignored_revisions, incremental_result, overlap_rows, pages_until_cutoff, reload_rows
@@ -42,6 +44,24 @@ def test_number_text(spark):
     assert P.page_audit(pages).first()["class"] == "ok"
 
 
+def test_record_parsing_is_compiled(spark, capsys):
+    # the JVM interprets methods of more than 8,000 bytes for ever
+    docs = spark.createDataFrame([page(1, 0, [])], FEED_PAGES_SCHEMA).select("run_id", "page_offset", F.try_parse_json("body").alias("doc"))
+    L.checked_records(P.record_fields(P.explode_records(docs))).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_one_parse_gives_the_same_records_and_summary(spark):
+    rows = [record("2026-01-04", "1"), record("no day", "1"), record("2026-01-05", " "), 7]
+    north = feed(spark, [page(1, 0, rows), page(1, 2, []), page(1, 4, "", 500), page(1, 6, "{"), page(1, 6, rows[:1], attempt=2)], ["full"])
+    parsed = north.parsed_once()
+    for lazy, stored in ((north.checked, parsed.checked), (north.summary, parsed.summary)):
+        assert lazy.columns == stored.columns
+        assert sorted(lazy.collect(), key=str) == sorted(stored.collect(), key=str)
+    assert parsed.summary.count() == 4
+
+
 def test_a_full_run_that_ended_is_not_resumed(spark):
     days = ["2026-01-04", "2026-01-03", "2026-01-02", "2026-01-01"]
     full = [page(1, i, [record(days[i], "1")]) for i in range(4)]
