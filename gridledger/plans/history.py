@@ -24,14 +24,15 @@ def generator_history(spark: SparkSession, folder: str) -> DataFrame:
 
     A stretch ends where the next reported day has another name or capacity; days without a reading end nothing,
     and a value that returns begins a new stretch. Generators are pairs of facility and code, so renames and ids
-    that collide are reported, not refused. A window holds the days of one generator.
+    that collide are reported, not refused. A window holds the days of one generator; rows are dealt by generator
+    once, for the choice of each day's reading and for the stretches.
     """
     stored, new = received_sides(spark, folder)
     arrival = [F.col(c).desc() for c in ("newer", "load", "part", "place")]
     base = M.normalize(keep_last(stored.unionByName(new), RAW_KEY, arrival), keep_raw_key=True)
     base = base.where("period_date is not null and capacity_mw is not null")
     key = ["facility_id", "generator_code"]
-    daily = keep_last(base, ["period_date", *key], [F.col("_period").asc(), F.col("_facility").desc(), F.col("_generator").desc()])
+    daily = keep_last(base.repartition(*key), ["period_date", *key], [F.col("_period").asc(), F.col("_facility").desc(), F.col("_generator").desc()])
     days = Window.partitionBy(*key).orderBy("period_date")
     held = F.struct("facility_name", "capacity_mw")
     changed = F.coalesce(F.lag(held).over(days) != held, F.lit(True)).cast("int")
